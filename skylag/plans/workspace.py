@@ -1,0 +1,36 @@
+"""Where jobs keep intermediate tables and models.
+
+Jobs that must write something before they can return (a saved model that
+is loaded back, a stream's checkpoint, a table written to cut lineage) put
+it under the session's checkpoint folder, ``spark.checkpoint.dir``, which a
+cluster points at shared storage.  Only a local session without that setting
+gets a fresh folder of its own.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set to a new local folder only when a
+    local session has none."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="skylag-"))
+    return sc.getCheckpointDir()
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
