@@ -85,6 +85,6 @@ def feature_stages(spec: FlightSpec = DEFAULT_SPEC, features: tuple[str, ...] |
     return stages
 
 
-def features_array(df: DataFrame, column: str = RAW_FEATURES, alias: str | None = None):
+def features_array(column: str = RAW_FEATURES, alias: str | None = None):
     """An ML vector column as ``ARRAY<DOUBLE>``."""
     return vector_to_array(F.col(column)).alias(alias or column)

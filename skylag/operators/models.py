@@ -44,7 +44,7 @@ def glm(reg_param: float = 0.1, spec: FlightSpec = DEFAULT_SPEC) -> GeneralizedL
     return GeneralizedLinearRegression(family="gaussian", link="identity", maxIter=20, regParam=reg_param, **_io(spec))
 
 
-def linear_regression(reg_param: float = 0.1, elastic_net_param: float = 0.5, max_iter: int = 100,
+def linear_regression(reg_param: float = 0.1, elastic_net_param: float = 0.5, max_iter: int = 20,
                       spec: FlightSpec = DEFAULT_SPEC) -> LinearRegression:
     """Elastic-net linear regression.
 
