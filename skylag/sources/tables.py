@@ -22,6 +22,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Pattern that matches the Parquet table ``name`` under ``data_dir`` as a
+    file stream source: a table stored as one file is matched by a pattern, and
+    a table stored as a folder by the folder's files."""
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return path
+    return os.path.join(data_dir, f"[{name[0]}]{name[1:]}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
