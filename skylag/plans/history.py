@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skylag.functions.text import clock_minutes, na_to_null
 from skylag.operators import audit
 from skylag.operators import cleaning
-from skylag.plans.workspace import new_work_dir
+from skylag.workspace import new_work_dir
 from skylag.sources.tables import read_ontime
 from skylag.spec import DEFAULT_SPEC, FlightSpec
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.cleaning import cast_int_columns
-from skylag.plans.workspace import new_work_dir
+from skylag.workspace import new_work_dir
 from skylag.sources import csv_lines
 from skylag.sources.tables import read_ontime_lines
 from skylag.spec import DEFAULT_SPEC, FlightSpec

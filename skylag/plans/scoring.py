@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from skylag.operators import cleaning, features, models
 from skylag.operators.evaluation import NoLabelledRowsError, evaluate_rmse, rmse_table
 from skylag.plans import history
+from skylag.operators.partitioning import spread
 from skylag.plans.training import fit_chain, persisted
-from skylag.plans.workspace import new_work_dir
+from skylag.workspace import new_work_dir
 from skylag.sources import csv_lines
 from skylag.sources.sinks import load_model, read_predictions_csv, save_model, write_predictions_csv
 from skylag.sources.tables import read_ontime_lines
@@ -47,7 +48,8 @@ def train_and_save(spark: SparkSession, data_dir: str, spec: FlightSpec = DEFAUL
     """Fit the ridge chain on all clean historical flights (vocabularies on
     every clean row, rows with a missing feature skipped) and save it."""
     clean = history.clean_ontime(spark, data_dir, spec)
-    model = fit_chain(clean, models.glm(reg_param, spec), spec)
+    with persisted(spread(clean)) as rows:
+        model = fit_chain(rows, models.glm(reg_param, spec), spec)
     return save_model(model, path or new_work_dir(spark, "glm-model"))
 
 
@@ -89,22 +91,18 @@ def predict_evaluate_job(spark: SparkSession, data_dir: str, model_path: str | N
     """The predict command with evaluation: ``FlightNum, ArrDelay,
     prediction``, with ``<model uid> RMSE: <value>`` printed.
 
-    With ``output`` the rows are written first and the RMSE is computed from
-    the written files, so the input is read and scored once.  Without it the
-    scored rows are persisted for the metric and returned.  No labelled row
+    The rows are written first (to ``<output>/<model uid>_pred``, by default
+    under the session's checkpoint folder) and the RMSE is computed from the
+    written files, so the input is read and scored once.  No labelled row
     fails the job with a clear error.
     """
     model = _model(spark, data_dir, model_path, spec)
     rows = score(model, new_flights(spark, data_dir, spec), [*spec.id_columns, spec.label], spec)
-    if output is not None:
-        path = write_predictions_csv(rows, output, model.uid)
-        written = read_predictions_csv(
-            spark, path, f"{spec.flight_id} string, {spec.label} int, {spec.prediction} double")
-        evaluate_rmse(written, model.uid, spec)
-        return written
-    with persisted(rows) as cached:
-        evaluate_rmse(cached, model.uid, spec)
-    return rows
+    path = write_predictions_csv(rows, output or new_work_dir(spark, "predictions"), model.uid)
+    written = read_predictions_csv(
+        spark, path, f"{spec.flight_id} string, {spec.label} int, {spec.prediction} double")
+    evaluate_rmse(written, model.uid, spec)
+    return written
 
 
 def predict_keyed_job(spark: SparkSession, data_dir: str, model_path: str | None = None,

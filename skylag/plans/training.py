@@ -2,9 +2,8 @@
 
 The model chain is a stock ``Pipeline``: one multi-column ``StringIndexer``,
 a ``VectorAssembler``, a ``StandardScaler`` (no centring) and a regressor.
-Tuning refits the whole chain per fold and grid point with
-``CrossValidator``, so validation rows never reach the vocabularies or the
-scales.  Rows are split and folded by :mod:`skylag.operators.splitting`, which
+Tuning refits the whole chain per fold (:func:`cross_validate`), so
+validation rows never reach the vocabularies or the scales.  Rows are split and folded by :mod:`skylag.operators.splitting`, which
 does not depend on partitioning.
 
 The prepared rows of a job are persisted once and released in ``finally``;
@@ -14,17 +13,19 @@ only fitted parameters and metric rows come back to the driver.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from skylag.operators import cleaning, features, models, splitting
 from skylag.operators.audit import with_fingerprint
+from skylag.operators.partitioning import spread
 from skylag.operators.evaluation import evaluate_rmse
 from skylag.plans.history import null_label_audit
 from skylag.sources.sinks import save_model
@@ -38,14 +39,6 @@ TEST_FRACTION = 0.2
 
 # --------------------------------------------------------------------------- rows
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table over all cores when it arrives in fewer partitions
-    than the cluster runs tasks at once (a single large file, say).  Large
-    inputs already have more partitions and are left alone."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 @contextmanager
 def persisted(df: DataFrame):
     """Persist a table reused by several fits; release it afterwards."""
@@ -61,7 +54,7 @@ def split_flights(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = S
     """Clean flights with ``is_test`` (hold-out side) and ``fold`` (for the
     training side).  Both are drawn from the raw row's content, so copies of a
     record are separate rows with independent draws."""
-    fp = with_fingerprint(raw, list(spec.columns))
+    fp = with_fingerprint(spread(raw), list(spec.columns))
     typed = cleaning.cast_int_columns(fp, spec)
     clean = cleaning.clean_flights(typed, spec, keep=("_fp1", "_fp2"))
     return splitting.prepare_split(clean, spec.columns, test_fraction, num_folds, seed)
@@ -127,19 +120,53 @@ def evaluator(spec: FlightSpec = DEFAULT_SPEC) -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=spec.label, predictionCol=spec.prediction, metricName="rmse")
 
 
+@dataclass
+class CrossValidation:
+    """Result of a grid search: mean validation RMSE per grid point (in grid
+    order), per-fold values, and the best point's chain refit on all rows."""
+
+    avgMetrics: list[float]
+    foldMetrics: list[list[float]]
+    bestIndex: int
+    bestModel: PipelineModel
+
+
+def _fold_metrics(train: DataFrame, fold: int, candidate: models.Candidate, spec: FlightSpec, fold_col: str,
+                  feature_columns: tuple[str, ...] | None) -> list[float]:
+    """Fit the feature chain on the other folds, then every grid point on the
+    same cached features, and score each on the held-out fold."""
+    fit_rows = train.where(F.col(fold_col) != fold)
+    held_out = train.where(F.col(fold_col) == fold)
+    chain = Pipeline(stages=features.feature_stages(spec, feature_columns)).fit(fit_rows)
+    cols = [features.FEATURES, spec.label]
+    ev = evaluator(spec)
+    with persisted(chain.transform(fit_rows).select(*cols)) as fit_x, \
+            persisted(chain.transform(held_out).select(*cols)) as held_x:
+        return [float(ev.evaluate(candidate.estimator.fit(fit_x, pm).transform(held_x))) for pm in candidate.grid]
+
+
 def cross_validate(train: DataFrame, candidate: models.Candidate, spec: FlightSpec = DEFAULT_SPEC,
-                   fold_col: str = "fold", num_folds: int = FOLDS, parallelism: int = 2, seed: int = SEED):
+                   fold_col: str = "fold", num_folds: int = FOLDS, parallelism: int = FOLDS, seed: int = SEED,
+                   feature_columns: tuple[str, ...] | None = None) -> CrossValidation:
     """Grid search with k-fold cross-validation over the whole chain.
 
-    Folds come from ``fold_col``; each fold's training and validation rows are
-    cached by ``CrossValidator`` while its grid points are fitted, up to
-    ``parallelism`` at a time.  Returns the fitted ``CrossValidatorModel``,
-    whose ``bestModel`` is refit on all of ``train``.
+    For each fold the vocabularies and scales are fitted on the other folds
+    only, so validation rows never shape the features.  They do not depend on
+    the regressor's parameters, so one feature fit serves every grid point of
+    the fold, and the fold's featurised rows are cached while its grid points
+    are fitted.  Up to ``parallelism`` folds run at once; each holds its
+    featurised rows in memory (spilling to disk) while it runs.  The point
+    with the lowest mean RMSE (first in grid order on ties) is refit on all of
+    ``train``.
     """
-    cv = CrossValidator(estimator=regression_pipeline(candidate.estimator, spec),
-                        estimatorParamMaps=candidate.grid, evaluator=evaluator(spec),
-                        numFolds=num_folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
-    return cv.fit(train)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        per_fold = list(pool.map(
+            lambda f: _fold_metrics(train, f, candidate, spec, fold_col, feature_columns), range(num_folds)))
+    avg = [sum(m[i] for m in per_fold) / num_folds for i in range(len(candidate.grid))]
+    best = best_index(avg)
+    estimator = candidate.estimator.copy(candidate.grid[best])
+    model = regression_pipeline(estimator, spec, feature_columns).fit(train)
+    return CrossValidation(avg, per_fold, best, model)
 
 
 def best_index(metrics: list[float]) -> int:
@@ -164,7 +191,7 @@ def grid_report(spark: SparkSession, candidate: models.Candidate, metrics: list[
 
 def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models.Candidate],
                     spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED, export: str | None = None,
-                    parallelism: int = 2, audit: bool = True) -> list[tuple]:
+                    parallelism: int = FOLDS, audit: bool = True) -> list[tuple]:
     """Clean, split once, tune every candidate by cross-validation on the
     training side, score the hold-out side and report each model's RMSE.
 
@@ -175,7 +202,7 @@ def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models
     """
     if audit:
         null_label_audit(cleaning.cast_int_columns(raw, spec), spec)
-    rows = spread(model_rows(split_flights(raw, spec, seed), spec))
+    rows = model_rows(split_flights(raw, spec, seed), spec)
     results = []
     with persisted(rows) as rows:
         train = rows.where(~F.col("is_test"))
@@ -199,7 +226,7 @@ def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models
 
 
 def train_job(spark: SparkSession, data_dir: str, export: str | None = None, seed: int = SEED,
-              spec: FlightSpec = DEFAULT_SPEC, parallelism: int = 2) -> DataFrame:
+              spec: FlightSpec = DEFAULT_SPEC, parallelism: int = FOLDS) -> DataFrame:
     """The train command: clean historical flights, split 80/20, tune the ridge
     model over regParam {0.3, 0.1} by 5-fold cross-validation, report the
     hold-out RMSE and optionally save the refit chain.
@@ -215,7 +242,7 @@ def train_job(spark: SparkSession, data_dir: str, export: str | None = None, see
 
 
 def train_all_candidates_job(spark: SparkSession, data_dir: str, export: str | None = None, seed: int = SEED,
-                             spec: FlightSpec = DEFAULT_SPEC, parallelism: int = 4) -> DataFrame:
+                             spec: FlightSpec = DEFAULT_SPEC, parallelism: int = FOLDS) -> DataFrame:
     """Tune all four candidates (LM, GLM, RF, GB) on one shared split and
     report each one's cross-validation and hold-out RMSE."""
     res = tune_candidates(spark, read_ontime(spark, data_dir), models.all_candidates(spec, seed), spec, seed,
@@ -227,32 +254,32 @@ def train_all_candidates_job(spark: SparkSession, data_dir: str, export: str | N
 
 def _cv_report(spark: SparkSession, data_dir: str, candidate: models.Candidate, spec: FlightSpec, seed: int,
                parallelism: int) -> DataFrame:
-    rows = spread(model_rows(split_flights(read_ontime(spark, data_dir), spec, seed), spec))
+    rows = model_rows(split_flights(read_ontime(spark, data_dir), spec, seed), spec)
     with persisted(rows.where(~F.col("is_test"))) as train:
         cvm = cross_validate(train, candidate, spec, parallelism=parallelism, seed=seed)
         return grid_report(spark, candidate, list(cvm.avgMetrics))
 
 
 def cross_validate_glm(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-                       parallelism: int = 2) -> DataFrame:
+                       parallelism: int = FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the ridge model per regParam."""
     return _cv_report(spark, data_dir, models.glm_candidate(spec), spec, seed, parallelism)
 
 
 def cv_linear_regression(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-                         parallelism: int = 4) -> DataFrame:
+                         parallelism: int = FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the elastic net per grid point."""
     return _cv_report(spark, data_dir, models.lm_candidate(spec), spec, seed, parallelism)
 
 
 def cv_random_forest(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-                     parallelism: int = 4) -> DataFrame:
+                     parallelism: int = FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the random forest per grid point."""
     return _cv_report(spark, data_dir, models.rf_candidate(spec, seed), spec, seed, parallelism)
 
 
 def cv_gbt(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-           parallelism: int = 4) -> DataFrame:
+           parallelism: int = FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the boosted trees per grid point."""
     return _cv_report(spark, data_dir, models.gbt_candidate(spec, seed), spec, seed, parallelism)
 

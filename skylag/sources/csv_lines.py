@@ -110,7 +110,23 @@ def file_headers(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
-def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> ParsedLines:
+# Most files whose header rows are broadcast to the line-parsing tasks; with
+# more files the headers are joined to the lines by a shuffle instead.
+MAX_BROADCAST_FILES = 50_000
+
+
+def header_positions(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per file from its line 1: the header's field count, whether it
+    names every spec column, and the position of each spec column."""
+    names = header_names(F.col("line"))
+    return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names")).select(
+        "file_name", F.size("names").alias("expected"),
+        F.forall(F.array(*[F.lit(c) for c in spec.columns]), lambda c: F.array_contains("names", c)).alias("has_all"),
+        *[(F.array_position("names", c) - 1).cast("int").alias(f"_p{i}") for i, c in enumerate(spec.columns)])
+
+
+def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC,
+                max_broadcast_files: int = MAX_BROADCAST_FILES) -> ParsedLines:
     """Parse ``(file_name, line_no, line)`` rows of headered CSV files.
 
     Line 1 of a file is its header.  Empty data lines are skipped.  A data line
@@ -119,14 +135,20 @@ def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> ParsedLine
     double-quoted value loses its quotes; ``NA`` (quoted or not) and empty
     fields are null; other text is kept exactly.  Files whose header does not
     name every spec column are rejected: none of their lines is accepted.
+
+    Header rows (one per file) are broadcast to the tasks that parse the data
+    lines when the file count is at most ``max_broadcast_files``; beyond that
+    they are joined by a shuffle on ``file_name``.
     """
-    headers = file_headers(lines, spec)
+    from skylag.operators.partitioning import spread
+
+    info = header_positions(lines, spec)
+    n_files = lines.where(F.col("line_no") == 1).select("file_name").count()
+    if n_files <= max_broadcast_files:
+        info = F.broadcast(info)
     text = _strip_cr(F.col("line"))
-    data = lines.where(F.col("line_no") > 1).select(
+    data = spread(lines).where(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", text.alias("text")).where(F.col("text") != "")
-    info = headers.select(
-        "file_name", "has_all", F.size("names").alias("expected"),
-        *[(F.array_position("names", c) - 1).cast("int").alias(f"_p{i}") for i, c in enumerate(spec.columns)])
     joined = data.join(info, "file_name").withColumn("n_fields", field_count(F.col("text")).cast("int"))
 
     malformed = joined.where(F.col("n_fields") != F.col("expected")).select(
@@ -140,4 +162,4 @@ def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> ParsedLine
         cols.append(F.when((v != F.lit("")) & (v != F.lit(NA_TOKEN)), v).alias(c))
     rows = good.select("file_name", "line_no", fields.alias("_fields"), *[f"_p{i}" for i in range(len(spec.columns))]) \
         .select("file_name", "line_no", *cols)
-    return ParsedLines(rows=rows, malformed=malformed, headers=headers)
+    return ParsedLines(rows=rows, malformed=malformed, headers=file_headers(lines, spec))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.text import clock_minutes, flight_date, lenient_int, na_to_null
-from skylag.plans.workspace import new_work_dir
+from skylag.workspace import new_work_dir
 from skylag.sources.sinks import load_model
 from skylag.sources.tables import FLIGHT_UPDATES, read_flight_updates, stream_path
 from skylag.spec import DEFAULT_SPEC, FLIGHT_KEY, FlightSpec
