@@ -51,7 +51,7 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (files are a few MB) so that its lines keep their
     numbers; a final newline does not make an extra empty line.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return lines_of_text(files.select(F.col("_metadata.file_name").alias("file_name"), "value"))
 
 
