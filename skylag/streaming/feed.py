@@ -12,7 +12,8 @@ Messages (``departure``, ``arrival``, ``diversion``, ``cancellation``,
    flight date), and append the rest, partitioned by flight date;
 3. refresh the derived tables for the touched flight dates from the message
    table: the current status per flight, daily audits and accuracy, and the
-   take-off predictions.
+   take-off predictions.  Daily tables hold one row per touched date (a
+   calendar-bounded count), so each batch writes them as one file.
 
 Every step is idempotent for a replayed batch (the append keeps only unseen
 ids, the refreshes overwrite whole partitions from the message table), and
@@ -156,7 +157,7 @@ class FeedPipeline:
             F.count(F.lit(1)).alias("n_landed"),
             F.count_if((F.col("Diverted") == 0) & (F.col("Cancelled") == 0) & F.col("ArrDelay").isNull())
             .alias("n_null_label"))
-        write_partitions(daily, self.paths["null_label_daily"], "flight_date")
+        write_partitions(daily.coalesce(1), self.paths["null_label_daily"], "flight_date")
 
     def _refresh_scores(self, spark: SparkSession, touched: Column) -> None:
         departures = self._messages(spark, touched).where((F.col("kind") == "departure") & _eligible_to_score())
@@ -175,7 +176,7 @@ class FeedPipeline:
         err = F.col("ArrDelay").cast("double") - F.col(self.spec.prediction)
         daily = self.model.transform(arrivals).groupBy("flight_date").agg(
             F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
-        write_partitions(daily, self.paths["landed_rmse_daily"], "flight_date")
+        write_partitions(daily.coalesce(1), self.paths["landed_rmse_daily"], "flight_date")
 
     def _refresh_departure_accuracy(self, spark: SparkSession, touched: Column) -> None:
         status = spark.read.parquet(self.paths["status"]).where(touched).where(
@@ -189,7 +190,7 @@ class FeedPipeline:
         err = F.col("ArrDelay").cast("double") - F.col("predicted")
         daily = joined.groupBy("flight_date").agg(
             F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"))
-        write_partitions(daily, self.paths["departure_accuracy"], "flight_date")
+        write_partitions(daily.coalesce(1), self.paths["departure_accuracy"], "flight_date")
 
     # ------------------------------------------------------------------ running
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> "FeedPipeline":
