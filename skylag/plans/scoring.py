@@ -205,3 +205,23 @@ def one_hot_encode(spark: SparkSession, data_dir: str, spec: FlightSpec = DEFAUL
     return enc.select("column", "value", "n", vec.alias("_v")).select(
         "column", "value", F.size("_v").cast("int").alias("size"),
         F.when(pos > 0, (pos - 1).cast("int")).alias("one_at"), "n")
+
+
+def _unseen_sql() -> str:
+    from skylag.plans.history import CLEAN_FLIGHTS_SQL
+    from skylag.plans.ingest import CSV_INGEST_SQL
+
+    parts = []
+    for c in ("UniqueCarrier", "Origin", "Dest"):
+        parts.append(f"""SELECT '{c}' AS "column", count(*) AS n_rows,
+       count(*) FILTER (WHERE n.{c} IS NULL) AS n_null,
+       count(*) FILTER (WHERE n.{c} IS NOT NULL AND n.{c} NOT IN (SELECT {c} FROM h WHERE {c} IS NOT NULL)) AS n_unseen
+FROM n""")
+    return (f"WITH h AS ({CLEAN_FLIGHTS_SQL}),\n"
+            f"n AS (SELECT * FROM ({CSV_INGEST_SQL}) s WHERE Diverted = 0 AND Cancelled = 0 AND ArrDelay IS NOT NULL)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+# Reference SQL (DuckDB) for the unseen-category counts, over views
+# ``ontime`` and ``ontime_lines``.
+UNSEEN_CATEGORY_RATE_SQL = _unseen_sql()

@@ -63,3 +63,12 @@ def test_category_checks(spark, mid_dir):
         assert r.size == sizes[r.column]
         assert r.one_at == vocab.get((r.column, r.value))
     assert enc.groupBy("column").agg(F.sum("n")).collect()[0][1] == new.count()
+
+
+def test_unseen_categories_match_sql(spark, mid_dir, odd_dir):
+    from conftest import duck, same_rows
+    for d in (mid_dir, odd_dir):
+        a, b = same_rows(scoring.unseen_category_rate(spark, d).collect(), duck(d, scoring.UNSEEN_CATEGORY_RATE_SQL))
+        assert a == b
+        a, b = same_rows(modelling.string_index_vocabulary(spark, d).collect(), duck(d, modelling.VOCABULARY_SQL))
+        assert a == b
