@@ -21,7 +21,7 @@ from skylag.llm.storage import stored
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
 # Starts of control strings of this and other usual templates.
-_CONTROL = r"\||/?s>|/?INST\]|<?/?SYS>"
+_CONTROL = r"\||/?s>|/?INST\]|/?SYS>"
 _TO_ESCAPE = re.compile(rf"([<\[]\\*)(?={_CONTROL})")
 _ESCAPED = re.compile(rf"([<\[]\\*)\\(?={_CONTROL})")
 
