@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 NA_TOKEN = "NA"
 
 # A lenient integer: optional spaces, optional sign, digits, an optional dot with
-# more digits, optional spaces.  Group 1 is the integer part.
-LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+# more digits, optional spaces.  Group 1 is the integer part.  Unlike ``$``, ``\z``
+# doesn't allow a line break at the end.
+LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
 # A clock time written as one to four digits, hmm or hhmm.
-CLOCK_PATTERN = r"^[0-9]{1,4}$"
+CLOCK_PATTERN = r"^[0-9]{1,4}\z"
 
 
 def _col(c: str | Column) -> Column:

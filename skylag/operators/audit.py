@@ -87,8 +87,11 @@ def cast_failure_report(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> Data
 
 def with_fingerprint(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     """Add ``_fp1`` and ``_fp2``, two independent 64-bit hashes of the listed
-    columns (null-aware), a 128-bit fingerprint of a row's content."""
-    cols = [F.col(c) for c in columns]
+    columns, a 128-bit fingerprint of a row's content.  Hashing passes over
+    nulls, so where they are is hashed as well."""
+    nulls = sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(columns)),
+                F.lit(0).cast("long"))
+    cols = [*[F.col(c) for c in columns], F.nullif(nulls, F.lit(0).cast("long"))]
     return df.withColumn("_fp1", F.xxhash64(*cols)).withColumn("_fp2", F.xxhash64(F.lit("fingerprint"), *cols))
 
 

@@ -83,11 +83,6 @@ def clean_flights(typed: DataFrame, spec: FlightSpec = DEFAULT_SPEC, require_lab
     return df.select(*out, *keep)
 
 
-def with_clock_minutes(df: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
-    """Replace the departure clock time text with minutes after midnight."""
-    return df.withColumn(spec.clock_column, clock_minutes(spec.clock_column))
-
-
 def has_all_features(spec: FlightSpec = DEFAULT_SPEC):
     """Condition: every numeric feature of a clean row is present."""
     cond = F.lit(True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.cleaning import cast_int_columns
-from skylag.workspace import new_work_dir
+from skylag.workspace import new_work_dir, persisted
 from skylag.sources import csv_lines
 from skylag.sources.tables import read_ontime_lines
 from skylag.spec import DEFAULT_SPEC, FlightSpec
@@ -49,11 +49,6 @@ class IngestResult:
     rejected: str
 
 
-def typed_lines(parsed: csv_lines.ParsedLines, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
-    """Accepted lines with the integer columns typed leniently."""
-    return cast_int_columns(parsed.rows, spec)
-
-
 def ingest_lines(lines: DataFrame, output: str, spec: FlightSpec = DEFAULT_SPEC, mode: str = "overwrite") -> IngestResult:
     """Parse CSV lines and write three tables under ``output``: ``flights``
     (typed accepted lines), ``quarantine`` (malformed lines with file name,
@@ -61,8 +56,9 @@ def ingest_lines(lines: DataFrame, output: str, spec: FlightSpec = DEFAULT_SPEC,
     lacks one of the expected names)."""
     parsed = csv_lines.parse_lines(lines, spec)
     table, quarantine, rejected = f"{output}/flights", f"{output}/quarantine", f"{output}/rejected_files"
-    typed_lines(parsed, spec).write.mode(mode).parquet(table)
-    parsed.malformed.write.mode(mode).parquet(quarantine)
+    with persisted(parsed.split) as split:
+        cast_int_columns(csv_lines.accepted_lines(split, spec), spec).write.mode(mode).parquet(table)
+        csv_lines.malformed_lines(split).write.mode(mode).parquet(quarantine)
     parsed.headers.where(~F.col("has_all")).select("file_name", "names").write.mode(mode).parquet(rejected)
     spark = lines.sparkSession
     return IngestResult(spark.read.parquet(table), table, quarantine, rejected)

@@ -12,18 +12,19 @@ through a save and a load.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.operators import cleaning, features, models
 from skylag.operators.evaluation import NoLabelledRowsError, evaluate_rmse, rmse_table
 from skylag.plans import history
 from skylag.operators.partitioning import spread
-from skylag.plans.training import fit_chain, persisted
-from skylag.workspace import new_work_dir
+from skylag.plans.training import fit_chain, train_job
+from skylag.workspace import new_work_dir, persisted, written_table
 from skylag.sources import csv_lines
-from skylag.sources.sinks import load_model, read_predictions_csv, save_model, write_predictions_csv
+from skylag.sources.sinks import latest_model_path, load_model, read_predictions_csv, save_model, write_predictions_csv
 from skylag.sources.tables import read_ontime_lines
 from skylag.spec import DEFAULT_SPEC, FlightSpec
 
@@ -31,14 +32,20 @@ SOURCE = ("file_name", "line_no")
 
 
 def new_flights(spark: SparkSession, data_dir: str, spec: FlightSpec = DEFAULT_SPEC,
-                require_label: bool = True) -> DataFrame:
+                require_label: bool = True, lines: DataFrame | str | None = None) -> DataFrame:
     """Clean flights of the new CSV files, with ``file_name`` and ``line_no``.
+    ``lines`` is a table of lines or the path of CSV files to read instead of
+    the line table under ``data_dir``.
 
     With ``require_label`` (the shipped behaviour) flights without an arrival
     delay are dropped; without it, every flight neither diverted nor
     cancelled is kept so that flights still in the air can be scored.
     """
-    parsed = csv_lines.parse_lines(read_ontime_lines(spark, data_dir), spec)
+    if lines is None:
+        lines = read_ontime_lines(spark, data_dir)
+    elif isinstance(lines, str):
+        lines = csv_lines.lines_from_files(spark, lines)
+    parsed = csv_lines.parse_lines(lines, spec)
     typed = cleaning.cast_int_columns(parsed.rows, spec)
     return cleaning.clean_flights(typed, spec, require_label=require_label, keep=SOURCE)
 
@@ -57,23 +64,31 @@ def _model(spark: SparkSession, data_dir: str, model_path: str | None, spec: Fli
     return load_model(model_path or train_and_save(spark, data_dir, spec))
 
 
-def score(model: PipelineModel, rows: DataFrame, columns: list[str], spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+def score(model: PipelineModel, rows: DataFrame, columns: list[str], spec: FlightSpec = DEFAULT_SPEC,
+          skip_missing: bool = True) -> DataFrame:
     """Append predictions and keep ``columns`` plus ``prediction``.  Rows with
-    a missing feature are skipped when the chain was fitted to skip them."""
+    a missing feature are left out, or with ``skip_missing=False`` fail the job,
+    whichever way the chain was fitted."""
+    if skip_missing:
+        rows = rows.where(cleaning.has_all_features(spec))
+    else:
+        next(s for s in model.stages if isinstance(s, VectorAssembler)).setHandleInvalid("error")
     return model.transform(rows).select(*columns, spec.prediction)
 
 
 def predict_job(spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None,
-                spec: FlightSpec = DEFAULT_SPEC, require_label: bool = True) -> DataFrame:
+                spec: FlightSpec = DEFAULT_SPEC, require_label: bool = True, skip_missing: bool = True,
+                lines: DataFrame | str | None = None) -> DataFrame:
     """The predict command: score the clean flights of the new CSV files and
     return ``FlightNum, prediction``.
 
     With ``output`` the rows are also written as headered CSV parts to
     ``<output>/<model uid>_pred`` (replacing an earlier run) and the written
-    files are returned; without it nothing is written.
+    files are returned; without it nothing is written.  ``lines`` is a table of
+    lines or the path of CSV files to score instead of those under ``data_dir``.
     """
     model = _model(spark, data_dir, model_path, spec)
-    rows = score(model, new_flights(spark, data_dir, spec, require_label), list(spec.id_columns), spec)
+    rows = score(model, new_flights(spark, data_dir, spec, require_label, lines), list(spec.id_columns), spec, skip_missing)
     if output is None:
         return rows
     path = write_predictions_csv(rows, output, model.uid)
@@ -108,18 +123,85 @@ def predict_evaluate_job(spark: SparkSession, data_dir: str, model_path: str | N
 def predict_keyed_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       output: str | None = None, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
     """Predictions with the columns that name the flight and its source line,
-    since ``FlightNum`` alone is not unique."""
+    since ``FlightNum`` alone is not unique.  They are written to
+    ``<output>/<model uid>_pred``, by default under the checkpoint folder."""
     model = _model(spark, data_dir, model_path, spec)
     cols = ["file_name", "line_no", "Year", "Month", "DayofMonth", "UniqueCarrier", spec.flight_id, "Origin"]
     rows = score(model, new_flights(spark, data_dir, spec), cols, spec)
-    if output is None:
-        return rows
-    path = write_predictions_csv(rows, output, model.uid)
+    path = write_predictions_csv(rows, output or new_work_dir(spark, "predictions"), model.uid)
     return read_predictions_csv(
         spark, path, "file_name string, line_no bigint, Year int, Month int, DayofMonth int, "
                      f"UniqueCarrier string, {spec.flight_id} string, Origin string, {spec.prediction} double")
 
 
+def predict_saved_model_job(spark: SparkSession, data_dir: str, export: str | None = None, output: str | None = None,
+                            spec: FlightSpec = DEFAULT_SPEC, skip_missing: bool = True,
+                            lines: DataFrame | str | None = None) -> DataFrame:
+    """Score new flights with the newest chain that the train command saved in
+    ``export``: ``file_name, line_no, FlightNum, prediction``.
+
+    Nothing is fitted here.  Only without ``export`` does the train command run
+    first.  The file written holds ``FlightNum`` and ``prediction``.
+    """
+    if export is None:
+        export = new_work_dir(spark, "export")
+        train_job(spark, data_dir, export=export, spec=spec)
+    model = load_model(latest_model_path(spark, export))
+    rows = written_table(score(model, new_flights(spark, data_dir, spec, lines=lines), [*SOURCE, spec.flight_id], spec, skip_missing), "scored")
+    write_predictions_csv(rows.drop(*SOURCE), output or new_work_dir(spark, "predictions"), model.uid)
+    return rows
+
+
+BREAKDOWN_COLUMNS = ("UniqueCarrier", "Origin", "Dest", "Month", "DayOfWeek")
+
+
+def prediction_error_breakdown(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                               spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+    """Error and bias of the model per carrier, airport, month and weekday of the
+    new flights: ``column, value, n, mean_error, rmse``."""
+    model = _model(spark, data_dir, model_path, spec)
+    rows = score(model, new_flights(spark, data_dir, spec), [*BREAKDOWN_COLUMNS, spec.label], spec)
+    error = F.col(spec.prediction) - F.col(spec.label)
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in BREAKDOWN_COLUMNS])
+    return (rows.select(error.alias("error"), F.inline(values)).groupBy("column", "value")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse")))
+
+
+DRIFT_NUMBERS = ("Year", "Month", "DayofMonth", "DayOfWeek", "DepTime", "DepDelay", "TaxiOut", "ArrDelay")
+DRIFT_CODES = ("UniqueCarrier", "Origin")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+    """How far features and label of the new flights are from the training
+    flights: ``feature, n_train, n_new, mean_train, mean_new, distance``.
+
+    Distance is the Kolmogorov-Smirnov statistic for numbers and half the summed
+    difference of shares for codes.  Rows are first counted per value, so what
+    is sorted grows with the values, not the flights.
+    """
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("number"), F.lit(None).cast("string").alias("code"))
+                           for c in DRIFT_NUMBERS],
+                         *[F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("number"), F.col(c).alias("code"))
+                           for c in DRIFT_CODES])
+        return rows.select(F.inline(values)).groupBy("feature", "number", "code").agg(F.count(F.lit(1)).alias("n")).withColumn("side", F.lit(side))
+
+    both = counted(history.clean_ontime(spark, data_dir, spec), "train").unionByName(counted(new_flights(spark, data_dir, spec), "new"))
+    known = F.when(F.coalesce(F.col("number").cast("string"), F.col("code")).isNotNull(), F.col("n")).otherwise(0)
+    values = both.groupBy("feature", "number", "code").agg(
+        *[F.coalesce(F.sum(F.when(F.col("side") == s, known)), F.lit(0)).alias(s) for s in ("train", "new")])
+    whole = Window.partitionBy("feature")
+    upto = whole.orderBy("number", "code")
+    share = {s: F.col(s) / F.nullif(F.sum(s).over(whole), F.lit(0)) for s in ("train", "new")}
+    below = {s: F.sum(s).over(upto) / F.nullif(F.sum(s).over(whole), F.lit(0)) for s in ("train", "new")}
+    gaps = values.select("*", F.abs(share["train"] - share["new"]).alias("apart"), F.abs(below["train"] - below["new"]).alias("gap"))
+    is_code = F.col("feature").isin(*DRIFT_CODES)
+    mean = lambda s: F.when(~is_code, F.sum(F.col("number") * F.col(s)) / F.nullif(F.sum(s), F.lit(0))).alias(f"mean_{s}")
+    return gaps.groupBy("feature").agg(
+        F.sum("train").alias("n_train"), F.sum("new").alias("n_new"), mean("train"), mean("new"),
+        F.when(is_code, F.sum("apart") / 2).otherwise(F.max("gap")).alias("distance"))
+
+
 def prediction_csv_roundtrip(spark: SparkSession, data_dir: str, model_path: str | None = None,
                              output: str | None = None, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
     """Write the predict command's rows as headered CSV and read them back

@@ -14,39 +14,42 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from skylag.operators import cleaning, features, models, splitting
 from skylag.operators.audit import with_fingerprint
 from skylag.operators.partitioning import spread
 from skylag.operators.evaluation import evaluate_rmse
 from skylag.plans.history import null_label_audit
+from skylag.sources.csv_lines import lines_from_files, parse_lines
 from skylag.sources.sinks import save_model
 from skylag.sources.tables import read_ontime
 from skylag.spec import DEFAULT_SPEC, FlightSpec
+from skylag.workspace import persisted
 
 SEED = 42
 FOLDS = 5
+# Folds tuned at once; each holds its featurised rows in memory.
+PARALLEL_FOLDS = 2
 TEST_FRACTION = 0.2
 
 
 # --------------------------------------------------------------------------- rows
 
-@contextmanager
-def persisted(df: DataFrame):
-    """Persist a table reused by several fits; release it afterwards."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def history_flights(spark: SparkSession, data_dir: str, flights: DataFrame | str | None = None,
+                    spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+    """Raw flights to train on: ``flights``, a table or the path of headered CSV
+    files, or else the history table under ``data_dir``."""
+    if flights is None:
+        return read_ontime(spark, data_dir)
+    if isinstance(flights, str):
+        return parse_lines(lines_from_files(spark, flights), spec).rows.drop("file_name", "line_no")
+    return flights
 
 
 def split_flights(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED,
@@ -123,12 +126,13 @@ def evaluator(spec: FlightSpec = DEFAULT_SPEC) -> RegressionEvaluator:
 @dataclass
 class CrossValidation:
     """Result of a grid search: mean validation RMSE per grid point (in grid
-    order), per-fold values, and the best point's chain refit on all rows."""
+    order), per-fold values, and the best point's chain refit on all rows, if
+    asked for."""
 
     avgMetrics: list[float]
     foldMetrics: list[list[float]]
     bestIndex: int
-    bestModel: PipelineModel
+    bestModel: PipelineModel | None
 
 
 def _fold_metrics(train: DataFrame, fold: int, candidate: models.Candidate, spec: FlightSpec, fold_col: str,
@@ -146,8 +150,8 @@ def _fold_metrics(train: DataFrame, fold: int, candidate: models.Candidate, spec
 
 
 def cross_validate(train: DataFrame, candidate: models.Candidate, spec: FlightSpec = DEFAULT_SPEC,
-                   fold_col: str = "fold", num_folds: int = FOLDS, parallelism: int = FOLDS, seed: int = SEED,
-                   feature_columns: tuple[str, ...] | None = None) -> CrossValidation:
+                   fold_col: str = "fold", num_folds: int = FOLDS, parallelism: int = PARALLEL_FOLDS, seed: int = SEED,
+                   feature_columns: tuple[str, ...] | None = None, refit: bool = True) -> CrossValidation:
     """Grid search with k-fold cross-validation over the whole chain.
 
     For each fold the vocabularies and scales are fitted on the other folds
@@ -157,15 +161,17 @@ def cross_validate(train: DataFrame, candidate: models.Candidate, spec: FlightSp
     are fitted.  Up to ``parallelism`` folds run at once; each holds its
     featurised rows in memory (spilling to disk) while it runs.  The point
     with the lowest mean RMSE (first in grid order on ties) is refit on all of
-    ``train``.
+    ``train``, unless ``refit`` is off.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         per_fold = list(pool.map(
             lambda f: _fold_metrics(train, f, candidate, spec, fold_col, feature_columns), range(num_folds)))
     avg = [sum(m[i] for m in per_fold) / num_folds for i in range(len(candidate.grid))]
     best = best_index(avg)
-    estimator = candidate.estimator.copy(candidate.grid[best])
-    model = regression_pipeline(estimator, spec, feature_columns).fit(train)
+    model = None
+    if refit:
+        estimator = candidate.estimator.copy(candidate.grid[best])
+        model = regression_pipeline(estimator, spec, feature_columns).fit(train)
     return CrossValidation(avg, per_fold, best, model)
 
 
@@ -191,7 +197,7 @@ def grid_report(spark: SparkSession, candidate: models.Candidate, metrics: list[
 
 def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models.Candidate],
                     spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED, export: str | None = None,
-                    parallelism: int = FOLDS, audit: bool = True) -> list[tuple]:
+                    parallelism: int = PARALLEL_FOLDS, audit: bool = True) -> list[tuple]:
     """Clean, split once, tune every candidate by cross-validation on the
     training side, score the hold-out side and report each model's RMSE.
 
@@ -226,15 +232,17 @@ def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models
 
 
 def train_job(spark: SparkSession, data_dir: str, export: str | None = None, seed: int = SEED,
-              spec: FlightSpec = DEFAULT_SPEC, parallelism: int = FOLDS) -> DataFrame:
+              spec: FlightSpec = DEFAULT_SPEC, parallelism: int = PARALLEL_FOLDS,
+              flights: DataFrame | str | None = None) -> DataFrame:
     """The train command: clean historical flights, split 80/20, tune the ridge
     model over regParam {0.3, 0.1} by 5-fold cross-validation, report the
-    hold-out RMSE and optionally save the refit chain.
+    hold-out RMSE and optionally save the refit chain.  ``flights`` is a table or
+    the path of CSV files to train on instead of the history table.
 
     One row: ``model, n_train, n_test, best_reg_param, cv_rmse, test_rmse``.
     """
     cand = models.glm_candidate(spec)
-    res = tune_candidates(spark, read_ontime(spark, data_dir), [cand], spec, seed, export, parallelism)
+    res = tune_candidates(spark, history_flights(spark, data_dir, flights, spec), [cand], spec, seed, export, parallelism)
     c, n_train, n_test, cv_rmse, test_rmse, best = res[0]
     return spark.createDataFrame(
         [(c.name, n_train, n_test, float(best[c.estimator.regParam]), cv_rmse, test_rmse)],
@@ -242,10 +250,11 @@ def train_job(spark: SparkSession, data_dir: str, export: str | None = None, see
 
 
 def train_all_candidates_job(spark: SparkSession, data_dir: str, export: str | None = None, seed: int = SEED,
-                             spec: FlightSpec = DEFAULT_SPEC, parallelism: int = FOLDS) -> DataFrame:
+                             spec: FlightSpec = DEFAULT_SPEC, parallelism: int = PARALLEL_FOLDS,
+                             flights: DataFrame | str | None = None) -> DataFrame:
     """Tune all four candidates (LM, GLM, RF, GB) on one shared split and
     report each one's cross-validation and hold-out RMSE."""
-    res = tune_candidates(spark, read_ontime(spark, data_dir), models.all_candidates(spec, seed), spec, seed,
+    res = tune_candidates(spark, history_flights(spark, data_dir, flights, spec), models.all_candidates(spec, seed), spec, seed,
                           export, parallelism)
     return spark.createDataFrame(
         [(c.name, n_train, n_test, cv_rmse, test_rmse) for c, n_train, n_test, cv_rmse, test_rmse, _ in res],
@@ -256,30 +265,30 @@ def _cv_report(spark: SparkSession, data_dir: str, candidate: models.Candidate,
                parallelism: int) -> DataFrame:
     rows = model_rows(split_flights(read_ontime(spark, data_dir), spec, seed), spec)
     with persisted(rows.where(~F.col("is_test"))) as train:
-        cvm = cross_validate(train, candidate, spec, parallelism=parallelism, seed=seed)
+        cvm = cross_validate(train, candidate, spec, parallelism=parallelism, seed=seed, refit=False)
         return grid_report(spark, candidate, list(cvm.avgMetrics))
 
 
 def cross_validate_glm(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-                       parallelism: int = FOLDS) -> DataFrame:
+                       parallelism: int = PARALLEL_FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the ridge model per regParam."""
     return _cv_report(spark, data_dir, models.glm_candidate(spec), spec, seed, parallelism)
 
 
 def cv_linear_regression(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-                         parallelism: int = FOLDS) -> DataFrame:
+                         parallelism: int = PARALLEL_FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the elastic net per grid point."""
     return _cv_report(spark, data_dir, models.lm_candidate(spec), spec, seed, parallelism)
 
 
 def cv_random_forest(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-                     parallelism: int = FOLDS) -> DataFrame:
+                     parallelism: int = PARALLEL_FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the random forest per grid point."""
     return _cv_report(spark, data_dir, models.rf_candidate(spec, seed), spec, seed, parallelism)
 
 
 def cv_gbt(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
-           parallelism: int = FOLDS) -> DataFrame:
+           parallelism: int = PARALLEL_FOLDS) -> DataFrame:
     """Mean 5-fold validation RMSE of the boosted trees per grid point."""
     return _cv_report(spark, data_dir, models.gbt_candidate(spec, seed), spec, seed, parallelism)
 

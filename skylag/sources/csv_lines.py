@@ -16,15 +16,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.text import NA_TOKEN
+from skylag.operators.partitioning import spread
 from skylag.spec import DEFAULT_SPEC, FlightSpec
+from skylag.workspace import written_table
 
 # A comma that is followed by an even number of double quotes, i.e. one that
 # stands outside a quoted section.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
 # A quoted section of a line or value.
 _QUOTED = '"([^"]*)"'
 _BOM = "﻿"
@@ -34,12 +36,14 @@ _BOM = "﻿"
 class ParsedLines:
     """Result of parsing CSV lines.
 
-    ``rows``: one row per accepted data line, ``file_name``, ``line_no`` and the
+    ``split``: every data line with its raw fields; ``rows`` and ``malformed``
+    are drawn from it, so a job that needs both persists it.  ``rows``: one row per accepted data line, ``file_name``, ``line_no`` and the
     fields as text in the spec's column order.  ``malformed``: data lines whose
     field count differs from their header's.  ``headers``: one row per file with
-    its header check.
+    its column names and whether they are complete.
     """
 
+    split: DataFrame
     rows: DataFrame
     malformed: DataFrame
     headers: DataFrame
@@ -48,11 +52,18 @@ class ParsedLines:
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` as ``(file_name, line_no, line)``.
 
-    Each file is read whole (files are a few MB) so that its lines keep their
-    numbers; a final newline does not make an extra empty line.
+    A large file is read by several tasks, each a block of it.  Lines are
+    numbered within their block and shifted by the line counts of the blocks
+    before, one small row per block.
     """
-    files = spark.read.text(path, wholetext=True)
-    return lines_of_text(files.select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(written_table(shifts, "csv-blocks"), ["file_name", "block"]).select(
+        "file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def lines_of_text(files: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ def lines_of_text(files: DataFrame) -> DataFrame:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(value: Column) -> Column:
@@ -72,14 +83,9 @@ def unquote(value: Column) -> Column:
     return F.when(value.contains('"'), F.regexp_replace(value, _QUOTED, "$1")).otherwise(value)
 
 
-def field_count(text: Column) -> Column:
-    """Number of fields of a line: commas outside double quotes plus one."""
-    outside = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED, "")).otherwise(text)
-    return F.size(F.split(outside, ",", -1))
-
-
 def split_fields(text: Column) -> Column:
-    """The raw fields of a line, split at commas outside double quotes."""
+    """The raw fields of a line, split at commas outside double quotes.  A line
+    with an unclosed quote splits into too few fields, so it is malformed."""
     return F.when(text.contains('"'), F.split(text, _FIELD_SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
 
 
@@ -110,23 +116,41 @@ def file_headers(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
-# Most files whose header rows are broadcast to the line-parsing tasks; with
-# more files the headers are joined to the lines by a shuffle instead.
-MAX_BROADCAST_FILES = 50_000
-
-
 def header_positions(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per file from its line 1: the header's field count, whether it
-    names every spec column, and the position of each spec column."""
+    """One row per file from its line 1: the header's names and field count,
+    whether it names every spec column, and the position of each spec column."""
     names = header_names(F.col("line"))
     return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names")).select(
-        "file_name", F.size("names").alias("expected"),
+        "file_name", "names", F.size("names").alias("expected"),
         F.forall(F.array(*[F.lit(c) for c in spec.columns]), lambda c: F.array_contains("names", c)).alias("has_all"),
         *[(F.array_position("names", c) - 1).cast("int").alias(f"_p{i}") for i, c in enumerate(spec.columns)])
 
 
-def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC,
-                max_broadcast_files: int = MAX_BROADCAST_FILES) -> ParsedLines:
+def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Non-empty data lines with their raw fields (``_fields``) and what their
+    file's header says."""
+    data = spread(lines).where(F.col("line_no") > 1).select(
+        "file_name", "line_no", "line", _strip_cr(F.col("line")).alias("text")).where(F.col("text") != "")
+    return data.join(headers.drop("names"), "file_name").withColumn("_fields", split_fields(F.col("text"))).drop("text")
+
+
+def malformed_lines(split: DataFrame) -> DataFrame:
+    """Lines of :func:`split_lines` whose field count isn't their header's."""
+    return split.where(F.size("_fields") != F.col("expected")).select(
+        "file_name", "line_no", F.size("_fields").alias("n_fields"), "expected", "line")
+
+
+def accepted_lines(split: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+    """Well-formed lines of :func:`split_lines`, values in columns by name."""
+    cols = []
+    for i, c in enumerate(spec.columns):
+        v = unquote(F.get(F.col("_fields"), F.col(f"_p{i}")))
+        cols.append(F.when((v != F.lit("")) & (v != F.lit(NA_TOKEN)), v).alias(c))
+    good = split.where((F.size("_fields") == F.col("expected")) & F.col("has_all"))
+    return good.select("file_name", "line_no", *cols)
+
+
+def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> ParsedLines:
     """Parse ``(file_name, line_no, line)`` rows of headered CSV files.
 
     Line 1 of a file is its header.  Empty data lines are skipped.  A data line
@@ -136,30 +160,9 @@ def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC,
     fields are null; other text is kept exactly.  Files whose header does not
     name every spec column are rejected: none of their lines is accepted.
 
-    Header rows (one per file) are broadcast to the tasks that parse the data
-    lines when the file count is at most ``max_broadcast_files``; beyond that
-    they are joined by a shuffle on ``file_name``.
+    The header rows, one per file, are written out first, so Spark knows their
+    size when it chooses how to join the lines to them.
     """
-    from skylag.operators.partitioning import spread
-
-    info = header_positions(lines, spec)
-    n_files = lines.where(F.col("line_no") == 1).select("file_name").count()
-    if n_files <= max_broadcast_files:
-        info = F.broadcast(info)
-    text = _strip_cr(F.col("line"))
-    data = spread(lines).where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line", text.alias("text")).where(F.col("text") != "")
-    joined = data.join(info, "file_name").withColumn("n_fields", field_count(F.col("text")).cast("int"))
-
-    malformed = joined.where(F.col("n_fields") != F.col("expected")).select(
-        "file_name", "line_no", "n_fields", F.col("expected").cast("int").alias("expected"), "line")
-
-    good = joined.where((F.col("n_fields") == F.col("expected")) & F.col("has_all"))
-    fields = split_fields(F.col("text"))
-    cols = []
-    for i, c in enumerate(spec.columns):
-        v = unquote(F.get(F.col("_fields"), F.col(f"_p{i}")))
-        cols.append(F.when((v != F.lit("")) & (v != F.lit(NA_TOKEN)), v).alias(c))
-    rows = good.select("file_name", "line_no", fields.alias("_fields"), *[f"_p{i}" for i in range(len(spec.columns))]) \
-        .select("file_name", "line_no", *cols)
-    return ParsedLines(rows=rows, malformed=malformed, headers=file_headers(lines, spec))
+    headers = written_table(header_positions(lines, spec), "csv-headers")
+    split = split_lines(lines, headers)
+    return ParsedLines(split=split, rows=accepted_lines(split, spec), malformed=malformed_lines(split), headers=headers)

@@ -7,6 +7,10 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+# Text is written and read exactly: spaces at its ends stay, and a double quote
+# inside a quoted value is doubled.
+_EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def prediction_path(output: str, model_uid: str) -> str:
     """Folder that receives the predictions of one model: ``<output>/<uid>_pred``."""
@@ -20,13 +24,13 @@ def write_predictions_csv(df: DataFrame, output: str, model_uid: str) -> str:
     Returns the folder written.
     """
     path = prediction_path(output, model_uid)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**_EXACT_TEXT).csv(path)
     return path
 
 
 def read_predictions_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a predictions folder back with its header and an explicit schema."""
-    return (spark.read.option("header", True).option("enforceSchema", False)
+    return (spark.read.options(**_EXACT_TEXT).option("enforceSchema", False)
             .schema(schema).csv(path))
 
 
@@ -39,3 +43,10 @@ def save_model(model: PipelineModel, path: str) -> str:
 def load_model(path: str) -> PipelineModel:
     """Load a fitted chain saved by :func:`save_model`."""
     return PipelineModel.load(path)
+
+
+def latest_model_path(spark: SparkSession, export: str) -> str:
+    """The chain saved last in an export folder, by its time stamp."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(export)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return max((str(f.getPath()) for f in found), key=lambda p: int(p.rpartition("_")[2]))

@@ -27,10 +27,11 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.text import clock_minutes, flight_date, lenient_int, na_to_null
+from skylag.operators.cleaning import has_all_features
 from skylag.workspace import new_work_dir
 from skylag.sources.sinks import load_model
 from skylag.sources.tables import FLIGHT_UPDATES, read_flight_updates, stream_path
@@ -48,6 +49,17 @@ INGEST_COLUMNS = ("update_id", "received_at", "kind", "feed", "Year", "Month", "
                   "FlightNum", "Origin", "Dest", "DepTime", "DepDelay", "TaxiOut", "ArrDelay", "Cancelled",
                   "Diverted")
 
+_KEY_FIELDS = "Year string, Month string, DayofMonth string, UniqueCarrier string, FlightNum string, Origin string"
+VIEW_SCHEMAS = {
+    "status": f"{_KEY_FIELDS}, status string, received_at timestamp, update_id long, DepDelay int, ArrDelay int, "
+              "n_messages long, flight_date date",
+    "null_label_daily": "n_landed long, n_null_label long, flight_date date",
+    "scores": "update_id long, FlightNum string, prediction double, received_at timestamp, key_Year string, key_Month string, "
+              "key_DayofMonth string, key_UniqueCarrier string, key_FlightNum string, key_Origin string, flight_date date",
+    "landed_rmse_daily": "n long, rmse double, flight_date date",
+    "departure_accuracy": "n long, rmse double, mae double, flight_date date",
+}
+
 
 def typed_updates(df: DataFrame) -> DataFrame:
     """Type feed messages: ``NA`` null, lenient integers, departure clock in
@@ -91,6 +103,18 @@ def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("c").alias("n_messages"), F.count(F.lit(1)).alias("n_distinct"), F.count_if("late").alias("n_late"))
 
 
+def feed_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status message of each flight in sequence, and how much a correction
+    restates the arrival delay.  Late messages take their proper place."""
+    msgs = typed_updates(read_flight_updates(spark, data_dir)).dropDuplicates(["update_id"])
+    order = Window.partitionBy(*KEY).orderBy(kind_rank(), "received_at", "update_id")
+    previous = F.lag("ArrDelay").over(order)
+    return msgs.select(
+        *[F.col(k).alias(c) for k, c in zip(KEY, FLIGHT_KEY)], F.row_number().over(order).cast("long").alias("step"),
+        "update_id", "received_at", F.col("kind").alias("status"), "ArrDelay", previous.alias("previous_delay"),
+        F.when(F.col("kind") == "correction", F.col("ArrDelay").cast("long") - previous).alias("restated_by"))
+
+
 def _eligible_to_score() -> Column:
     return (F.col("Diverted") == 0) & (F.col("Cancelled") == 0)
 
@@ -126,7 +150,7 @@ class FeedPipeline:
             if path_exists(spark, self.messages):
                 seen = spark.read.parquet(self.messages).where(touched).select("update_id")
                 new = typed.join(seen, "update_id", "left_anti")
-            new.write.mode("append").partitionBy("flight_date").parquet(self.messages)
+            new.hint("rebalance", "flight_date").write.mode("append").partitionBy("flight_date").parquet(self.messages)
             for view in self.views:
                 getattr(self, f"_refresh_{view}")(spark, touched)
         finally:
@@ -141,15 +165,20 @@ class FeedPipeline:
     def _messages(self, spark: SparkSession, touched: Column) -> DataFrame:
         return spark.read.parquet(self.messages).where(touched)
 
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """Rows with all features; the others have no prediction."""
+        return rows.where(has_all_features(self.spec))
+
     # ------------------------------------------------------------------ views
     def _refresh_status(self, spark: SparkSession, touched: Column) -> None:
         msgs = self._messages(spark, touched)
         cur = F.max(F.struct(kind_rank().alias("r"), "received_at", "update_id", "kind", "DepDelay", "ArrDelay"))
         status = msgs.groupBy(*KEY, "flight_date").agg(cur.alias("cur"), F.count(F.lit(1)).alias("n_messages"))
-        write_partitions(status.select(
+        current = status.select(
             *[F.col(k).alias(c) for k, c in zip(KEY, FLIGHT_KEY)],
             F.col("cur.kind").alias("status"), "cur.received_at", "cur.update_id", "cur.DepDelay", "cur.ArrDelay",
-            "n_messages", "flight_date"), self.paths["status"], "flight_date")
+            "n_messages", "flight_date")
+        write_partitions(current.hint("rebalance", "flight_date"), self.paths["status"], "flight_date")
 
     def _refresh_null_label_daily(self, spark: SparkSession, touched: Column) -> None:
         msgs = self._messages(spark, touched).where(F.col("kind").isin(*LANDING_KINDS) & F.col("flight_date").isNotNull())
@@ -157,7 +186,7 @@ class FeedPipeline:
             F.count(F.lit(1)).alias("n_landed"),
             F.count_if((F.col("Diverted") == 0) & (F.col("Cancelled") == 0) & F.col("ArrDelay").isNull())
             .alias("n_null_label"))
-        write_partitions(daily.coalesce(1), self.paths["null_label_daily"], "flight_date")
+        write_partitions(daily.hint("rebalance"), self.paths["null_label_daily"], "flight_date")
 
     def _refresh_scores(self, spark: SparkSession, touched: Column) -> None:
         departures = self._messages(spark, touched).where((F.col("kind") == "departure") & _eligible_to_score())
@@ -165,23 +194,23 @@ class FeedPipeline:
         if path_exists(spark, path):
             done = spark.read.parquet(path).where(touched).select("update_id")
             departures = departures.join(done, "update_id", "left_anti")
-        scored = self.model.transform(departures).select(
+        scored = self.model.transform(self._complete(departures)).select(
             "update_id", "FlightNum", self.spec.prediction, "received_at", *KEY, "flight_date")
-        scored.write.mode("append").partitionBy("flight_date").parquet(path)
+        scored.hint("rebalance", "flight_date").write.mode("append").partitionBy("flight_date").parquet(path)
 
     def _refresh_landed_rmse_daily(self, spark: SparkSession, touched: Column) -> None:
         arrivals = self._messages(spark, touched).where(
             (F.col("kind") == "arrival") & _eligible_to_score() & F.col("ArrDelay").isNotNull()
             & F.col("flight_date").isNotNull())
         err = F.col("ArrDelay").cast("double") - F.col(self.spec.prediction)
-        daily = self.model.transform(arrivals).groupBy("flight_date").agg(
+        daily = self.model.transform(self._complete(arrivals)).groupBy("flight_date").agg(
             F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
-        write_partitions(daily.coalesce(1), self.paths["landed_rmse_daily"], "flight_date")
+        write_partitions(daily.hint("rebalance"), self.paths["landed_rmse_daily"], "flight_date")
 
     def _refresh_departure_accuracy(self, spark: SparkSession, touched: Column) -> None:
-        status = spark.read.parquet(self.paths["status"]).where(touched).where(
+        status = self.table(spark, "status").where(touched).where(
             F.col("status").isin(*LANDING_KINDS) & F.col("ArrDelay").isNotNull() & F.col("flight_date").isNotNull())
-        scores = spark.read.parquet(self.paths["scores"]).where(touched)
+        scores = self.table(spark, "scores").where(touched)
         latest = scores.groupBy(*KEY).agg(
             F.max(F.struct("received_at", "update_id", self.spec.prediction)).alias("s"))
         latest = latest.select(*[F.col(k).alias(c) for k, c in zip(KEY, FLIGHT_KEY)],
@@ -190,7 +219,11 @@ class FeedPipeline:
         err = F.col("ArrDelay").cast("double") - F.col("predicted")
         daily = joined.groupBy("flight_date").agg(
             F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"))
-        write_partitions(daily.coalesce(1), self.paths["departure_accuracy"], "flight_date")
+        # A correction can take a date's last flight away; its old result is
+        # then replaced by a count of zero.
+        dates = self._messages(spark, touched).where(F.col("flight_date").isNotNull()).select("flight_date").distinct()
+        daily = dates.join(daily, "flight_date", "left").fillna(0, ["n"])
+        write_partitions(daily.hint("rebalance"), self.paths["departure_accuracy"], "flight_date")
 
     # ------------------------------------------------------------------ running
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> "FeedPipeline":
@@ -199,8 +232,18 @@ class FeedPipeline:
         return self
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        """A maintained table: ``messages`` or one of the views."""
-        return spark.read.parquet(self.messages if name == "messages" else self.paths[name])
+        """A maintained table: ``messages`` or one of the views; empty before its
+        first rows."""
+        path = self.messages if name == "messages" else self.paths[name]
+        schema = self._message_schema(spark) if name == "messages" else VIEW_SCHEMAS[name]
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(path)
+        return rows.where("n > 0") if name == "departure_accuracy" else rows
+
+    def _message_schema(self, spark: SparkSession):
+        fields = ", ".join(f"{c} string" for c in self.spec.columns)
+        return typed_updates(spark.createDataFrame([], f"update_id long, received_at timestamp, kind string, feed string, {fields}")).schema
 
 
 def updates_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.cleaning import cast_int_columns
-from skylag.workspace import new_work_dir
+from skylag.workspace import new_work_dir, persisted
 from skylag.sources import csv_lines
 from skylag.sources.tables import ONTIME_LINES, stream_path
 from skylag.spec import DEFAULT_SPEC, FlightSpec
@@ -37,8 +37,10 @@ class CsvIngestStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = csv_lines.parse_lines(batch, self.spec)
         tag = F.lit(int(batch_id)).cast("long").alias("batch_id")
-        write_partitions(cast_int_columns(parsed.rows, self.spec).select("*", tag), self.flights, "batch_id")
-        write_partitions(parsed.malformed.select("*", tag), self.quarantine, "batch_id")
+        with persisted(parsed.split) as split:
+            rows = cast_int_columns(csv_lines.accepted_lines(split, self.spec), self.spec)
+            write_partitions(rows.select("*", tag), self.flights, "batch_id")
+            write_partitions(csv_lines.malformed_lines(split).select("*", tag), self.quarantine, "batch_id")
         write_partitions(parsed.headers.where(~F.col("has_all")).select("file_name", "names", tag),
                          self.rejected, "batch_id")
 

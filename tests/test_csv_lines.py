@@ -50,25 +50,39 @@ def test_parse_lines(spark):
         assert r.CancellationCode is None and r.TailNum is None
     bad = {(r.file_name, r.line_no): (r.n_fields, r.expected) for r in parsed.malformed.collect()}
     assert bad == {("a.csv", 4): (28, 29), ("a.csv", 5): (30, 29)}
-    heads = {r.file_name: (r.n_lines, r.header_ok, r.same_names, r.has_all) for r in parsed.headers.collect()}
+    heads = {r.file_name: (r.n_lines, r.header_ok, r.same_names, r.has_all) for r in csv_lines.file_headers(_lines(spark)).collect()}
     assert heads == {"a.csv": (6, True, True, True), "b.csv": (3, False, True, True),
                      "c.csv": (2, True, True, True), "d.csv": (2, False, False, False)}
 
 
-def test_shuffle_join_of_headers_gives_same_rows(spark):
-    lines = _lines(spark)
-    a = sorted(map(tuple, csv_lines.parse_lines(lines).rows.collect()))
-    b = sorted(map(tuple, csv_lines.parse_lines(lines, max_broadcast_files=0).rows.collect()))
-    assert a == b
-
-
-def test_field_count_ignores_commas_in_quotes(spark):
+def test_fields_split_at_commas_outside_quotes(spark):
     df = spark.createDataFrame([('a,"b,c",d',), ('"x"',), ("",)], "t string")
     from pyspark.sql import functions as F
-    got = [r[0] for r in df.select(csv_lines.field_count(F.col("t"))).collect()]
-    assert got == [3, 1, 1]
-    vals = df.select(F.transform(csv_lines.split_fields(F.col("t")), csv_lines.unquote)).first()[0]
-    assert vals == ["a", "b,c", "d"]
+    got = [r[0] for r in df.select(F.transform(csv_lines.split_fields(F.col("t")), csv_lines.unquote)).collect()]
+    assert got == [["a", "b,c", "d"], ["x"], [""]]
+
+
+def test_a_line_with_an_unclosed_quote_is_malformed(spark):
+    fields = [_values()[c] for c in FLIGHT_COLUMNS]
+    fields[10] = '"K5'  # made up: the closing quote is missing
+    lines = spark.createDataFrame([("a.csv", 1, STD), ("a.csv", 2, ",".join(fields))], "file_name string, line_no bigint, line string")
+    parsed = csv_lines.parse_lines(lines)
+    assert parsed.rows.count() == 0
+    assert [(r.line_no, r.expected) for r in parsed.malformed.collect()] == [(2, 29)]
+
+
+def test_a_file_read_by_several_tasks_keeps_its_line_numbers(spark, tmp_path):
+    for name, n in (("a.csv", 5000), ("b.csv", 3000)):
+        (tmp_path / name).write_text("".join(f"{name} line {i}\n" for i in range(1, n + 1)))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        lines = csv_lines.lines_from_files(spark, str(tmp_path))
+        found = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert found == {(name, i): f"{name} line {i}" for name, n in (("a.csv", 5000), ("b.csv", 3000)) for i in range(1, n + 1)}
 
 
 def test_lines_from_files(spark, tmp_path):

@@ -17,7 +17,7 @@ def _one_col(spark, values, fn):
     ("12", 12), (" 12 ", 12), ("12.0", 12), ("12.7", 12), ("12.", 12),
     ("-7", -7), ("+5", 5), ("-12.7", -12), ("0123", 123),
     ("1e2", None), ("abc", None), ("", None), ("2147483648", None), ("NaN", None), ("NA", None),
-    ("?", None), ("n/a", None), ("-", None), (None, None),
+    ("?", None), ("n/a", None), ("-", None), (None, None), ("12\n", None), ("12\r", None),
 ])
 def test_lenient_int(spark, text, expected):
     assert _one_col(spark, [text], lenient_int) == [expected]
@@ -26,7 +26,7 @@ def test_lenient_int(spark, text, expected):
 @pytest.mark.parametrize("text,expected", [
     ("5", 5), ("0005", 5), ("45", 45), ("100", 60), ("930", 570), ("2359", 1439),
     ("2400", 1440), ("2530", 1530), ("75", 75), ("1275", 795),
-    ("-130", None), (None, None), ("", None), ("9:30", None), ("930.0", None), (" 930", None), ("12345", None),
+    ("-130", None), (None, None), ("", None), ("9:30", None), ("930.0", None), (" 930", None), ("12345", None), ("930\n", None),
 ])
 def test_clock_minutes(spark, text, expected):
     assert _one_col(spark, [text], clock_minutes) == [expected]

@@ -140,9 +140,75 @@ def test_cross_validation_and_train_job(spark, small_dir):
     n = training.model_rows(clean).count()
     assert row.n_train + row.n_test == n
     assert row.best_reg_param in (0.3, 0.1)
-    mean = clean.where(training.cleaning.has_all_features()).agg(F.avg("ArrDelay")).first()[0]
-    assert row.test_rmse < row.cv_rmse * 2
-    assert row.test_rmse > 0 and mean is not None
+    spread = clean.where(training.cleaning.has_all_features()).agg(F.stddev_pop("ArrDelay")).first()[0]
+    assert 0 < row.test_rmse < spread / 2
+
+
+def test_glm_variants_closed_form(spark, mid_dir):
+    clean = modelling.model_rows(modelling.history.clean_ontime(spark, mid_dir)).toPandas()
+    vocabulary = modelling.string_index_vocabulary(spark, mid_dir).toPandas()
+    ranks = {c: dict(zip(g.value, g["index"])) for c, g in vocabulary.groupby("column")}
+    y = clean.ArrDelay.values.astype(float)
+    numbers = clean[list(modelling.DEFAULT_SPEC.numeric_features)].astype(float)
+    index = {c: clean[c].map(ranks[c]).fillna(len(ranks[c])).astype(float) for c in ranks}
+
+    names = [*numbers, "UniqueCarrierEnc", "OriginEnc", "DestEnc"]
+    X = np.column_stack([numbers, index["UniqueCarrier"], index["Origin"], index["Dest"]])
+    got = modelling.dest_feature_glm(spark, mid_dir).toPandas()
+    for lam in (0.3, 0.1):
+        g = got[got.reg_param == lam].set_index("term").weight
+        assert max(abs(g[n] - w) for n, w in zip(names, _ridge(X, y, lam)[1])) < 1e-5
+
+    codes = [(c, v) for c in ("UniqueCarrier", "Origin") for v, _ in sorted(ranks[c].items(), key=lambda kv: kv[1])]
+    X = np.column_stack([numbers, *[(clean[c] == v).astype(float) for c, v in codes]])
+    weights = modelling.one_hot_glm(spark, mid_dir).toPandas().set_index("term").weight
+    fitted = weights["intercept"] + X @ np.array([weights[n] for n in [*numbers, *[f"{c}={v}" for c, v in codes]]])
+    b, w = _ridge_of_spread(X, y, 0.1)
+    assert np.abs(fitted - (b + X @ w)).max() < 1e-3
+
+
+def _ridge_of_spread(X, y, lam):
+    """:func:`_ridge` without the columns that never vary."""
+    used = X.std(0) > 0
+    w = np.zeros(X.shape[1])
+    b, w[used] = _ridge(X[:, used], y, lam)
+    return b, w
+
+
+def test_scaled_features_and_scores(spark, mid_dir, model_input):
+    X, y = model_input
+    scaled = np.array([r.scaled for r in modelling.standard_scale(spark, mid_dir).collect()])
+    assert np.allclose(np.sort(scaled, 0), np.sort(X / np.where(X.std(0) > 0, X.std(0, ddof=1), np.inf), 0))
+    b, w = _ridge(X, y, 0.1)
+    scores = modelling.glm_scores(spark, mid_dir).toPandas()
+    assert np.allclose(np.sort(scores.prediction), np.sort(b + X @ w), atol=1e-2)
+
+
+def test_tree_models_beat_the_mean(spark, small_dir):
+    forest = modelling.random_forest_fit(spark, small_dir).toPandas()
+    boosted = modelling.gbt_fit(spark, small_dir).toPandas()
+    for fits, size in ((forest, "num_trees"), (boosted, "max_iter")):
+        assert (fits.n_trees == fits[size]).all()
+        assert (fits.train_rmse < fits.base_rmse / 1.5).all()
+        assert fits[fits.max_depth == 10].train_rmse.max() < fits[fits.max_depth == 5].train_rmse.min()
+    assert (forest.depth <= forest.max_depth).all()
+
+
+@pytest.mark.parametrize("report, points", [
+    (training.cross_validate_glm, 2), (training.cv_linear_regression, 4), (training.cv_random_forest, 4), (training.cv_gbt, 4)])
+def test_cross_validation_reports_beat_the_mean(spark, small_dir, report, points):
+    rows = report(spark, small_dir).toPandas()
+    spread = modelling.history.clean_ontime(spark, small_dir).agg(F.stddev_pop("ArrDelay")).first()[0]
+    assert len(rows) == points and (rows.mean_cv_rmse < spread / 1.2).all()
+    assert rows.mean_cv_rmse[rows.is_best].tolist() == [rows.mean_cv_rmse.min()]
+
+
+def test_all_candidates_share_one_split(spark, small_dir):
+    rows = training.train_all_candidates_job(spark, small_dir).toPandas()
+    assert sorted(rows.model) == ["GB", "GLM", "LM", "RF"]
+    assert rows.n_train.nunique() == rows.n_test.nunique() == 1
+    spread = modelling.history.clean_ontime(spark, small_dir).agg(F.stddev_pop("ArrDelay")).first()[0]
+    assert (rows.test_rmse < spread / 1.2).all()
 
 
 def test_vocabulary_matches_sql(spark, mid_dir):
