@@ -83,22 +83,25 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     here = stored(known.select("conv_id", "message_id", F.when(F.col("found"), F.col("parent_id")).alias("up"), "total",
                                F.lit(1).cast("long").alias("steps"), F.col("message_id").alias("root")), "tree")
     leaves = here.join(here.select("conv_id", F.col("up").alias("message_id")).distinct(), ["conv_id", "message_id"], "left_anti")
+    # Messages that see their root are done; only the others take another round.
     jumps, longest = [], here.count()
-    while 1 << len(jumps) <= longest and not here.where("up is not null").isEmpty():
-        jumps.append(here.where("up is not null").select("conv_id", "message_id", "up"))
-        above = here.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
-                            F.col("steps").alias("further"), F.col("root").alias("top"))
-        here = stored(here.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"), F.coalesce("top", "root").alias("root")), "tree")
+    done, climbing = here.where("up is null"), here.where("up is not null")
+    while 1 << len(jumps) <= longest and not climbing.isEmpty():
+        jumps.append(climbing.select("conv_id", "message_id", "up"))
+        above = done.unionByName(climbing).select(
+            "conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
+            F.col("steps").alias("further"), F.col("root").alias("top"))
+        higher = stored(climbing.join(above, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("steps") + F.col("further")).alias("steps"), F.col("top").alias("root")), "tree")
+        done, climbing = done.unionByName(higher.where("up is null")), higher.where("up is not null")
     order = Window.partitionBy("conv_id", "root").orderBy(F.desc(F.col("total") / F.col("steps")), "message_id")
-    chosen = (here.where("up is null").join(leaves.select("conv_id", "message_id"), ["conv_id", "message_id"], "left_semi")
+    chosen = (done.join(leaves.select("conv_id", "message_id"), ["conv_id", "message_id"], "left_semi")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches))
-    path = chosen.select("conv_id", F.col("message_id").alias("branch"), "message_id", F.lit(0).cast("long").alias("above_leaf"))
+    path = stored(chosen.select("conv_id", F.col("message_id").alias("branch"), "message_id", F.lit(0).cast("long").alias("above_leaf")), "paths")
     for k, jump in enumerate(jumps):
-        higher = path.join(jump, ["conv_id", "message_id"]).select(
-            "conv_id", "branch", F.col("up").alias("message_id"), (F.col("above_leaf") + (1 << k)).alias("above_leaf"))
-        path = stored(path.unionByName(higher), "paths")
+        path = path.unionByName(stored(path.join(jump, ["conv_id", "message_id"]).select(
+            "conv_id", "branch", F.col("up").alias("message_id"), (F.col("above_leaf") + (1 << k)).alias("above_leaf")), "paths"))
     return path
 
 
