@@ -80,8 +80,9 @@ def document_ngrams(docs: DataFrame) -> DataFrame:
             ids = batch["doc_id"]
             for first, data, offsets in text_slices(batch["text"], lower=False):
                 rows, grams = packed_ngrams(data, offsets)
-                order = np.lexsort((grams, rows))
-                rows, grams = rows[order], grams[order]
+                bounds = np.searchsorted(rows, np.arange(len(offsets)))
+                for a, b in zip(bounds, bounds[1:]):
+                    grams[a:b].sort()
                 new = np.ones(len(rows), bool)
                 new[1:] = (rows[1:] != rows[:-1]) | (grams[1:] != grams[:-1])
                 at = np.flatnonzero(new)
@@ -153,7 +154,8 @@ def quality_filter(docs: DataFrame, trusted_ids: DataFrame, kept_share: float =
     """
     trusted_ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
     held_out = in_fold("doc_id", HELD_OUT, 0)
-    trusted = docs.select("doc_id", "text").join(trusted_ids.where(~held_out), "doc_id", "left_semi")
+    # The names of trusted documents grow with the corpus, so both are shuffled.
+    trusted = docs.select("doc_id", "text").join(trusted_ids.where(~held_out).hint("merge"), "doc_id", "left_semi")
     languages = docs.groupBy("doc_id").agg(F.coalesce(F.min("lang"), F.lit(_UNKNOWN_LANGUAGE)).alias("lang"))
     scores = stored(perplexities(docs, trusted).join(languages, "doc_id"), "perplexities")
     known = scores.join(trusted_ids.where(held_out), "doc_id", "left_semi")
