@@ -18,7 +18,7 @@ from skylag.llm.storage import read_documents, stored
 from skylag.sources.tables import read_table
 
 # A document goes if no language has this share of its words.
-MIN_LANGUAGE_SHARE = 0.4
+MIN_LANGUAGE_SHARE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
