@@ -13,13 +13,16 @@ only fitted parameters and metric rows come back to the driver.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from skylag.operators import cleaning, features, models, splitting
 from skylag.operators.audit import with_fingerprint
@@ -57,10 +60,27 @@ def split_flights(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = S
     """Clean flights with ``is_test`` (hold-out side) and ``fold`` (for the
     training side).  Both are drawn from the raw row's content, so copies of a
     record are separate rows with independent draws."""
-    fp = with_fingerprint(spread(raw), list(spec.columns))
-    typed = cleaning.cast_int_columns(fp, spec)
-    clean = cleaning.clean_flights(typed, spec, keep=("_fp1", "_fp2"))
-    return splitting.prepare_split(clean, spec.columns, test_fraction, num_folds, seed)
+    return splitting.prepare_split(_fingerprinted(raw, spec), spec.columns, test_fraction, num_folds, seed)
+
+
+def _fingerprinted(raw: DataFrame, spec: FlightSpec) -> DataFrame:
+    """Clean flights with the fingerprints of their raw rows."""
+    typed = cleaning.cast_int_columns(with_fingerprint(spread(raw), list(spec.columns)), spec)
+    return cleaning.clean_flights(typed, spec, keep=("_fp1", "_fp2"))
+
+
+@contextmanager
+def persisted_split(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED) -> Iterator[DataFrame]:
+    """The rows of :func:`split_flights` with all features, persisted.  The split
+    reads the clean flights several times, so they are held until it is done."""
+    with persisted(_fingerprinted(raw, spec)) as clean:
+        rows = model_rows(splitting.prepare_split(clean, spec.columns, TEST_FRACTION, FOLDS, seed), spec)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows.count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def model_rows(clean: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
@@ -208,9 +228,8 @@ def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models
     """
     if audit:
         null_label_audit(cleaning.cast_int_columns(raw, spec), spec)
-    rows = model_rows(split_flights(raw, spec, seed), spec)
     results = []
-    with persisted(rows) as rows:
+    with persisted_split(raw, spec, seed) as rows:
         train = rows.where(~F.col("is_test"))
         test = rows.where(F.col("is_test"))
         counts = rows.groupBy("is_test").count().collect()
@@ -249,6 +268,19 @@ def train_job(spark: SparkSession, data_dir: str, export: str | None = None, see
         "model string, n_train bigint, n_test bigint, best_reg_param double, cv_rmse double, test_rmse double")
 
 
+def train_on_csv_files(spark: SparkSession, path: str, export: str | None = None, seed: int = SEED,
+                       spec: FlightSpec = DEFAULT_SPEC, parallelism: int = PARALLEL_FOLDS) -> DataFrame:
+    """The train command on headered CSV files under ``path``, with the numbers of
+    accepted (``n_read``) and malformed lines after the model's name."""
+    parsed = parse_lines(lines_from_files(spark, path), spec)
+    fits = F.size("_fields") == F.col("expected")
+    lines = parsed.split.agg(F.count_if(fits & F.col("has_all")).alias("n_read"), F.count_if(~fits).alias("n_malformed"))
+    result = train_job(spark, "", export, seed, spec, parallelism, parsed.rows.drop("file_name", "line_no"))
+    n_read, n_malformed = lines.first()
+    return result.select("model", F.lit(n_read).cast("long").alias("n_read"), F.lit(n_malformed).cast("long").alias("n_malformed"),
+                         *result.columns[1:])
+
+
 def train_all_candidates_job(spark: SparkSession, data_dir: str, export: str | None = None, seed: int = SEED,
                              spec: FlightSpec = DEFAULT_SPEC, parallelism: int = PARALLEL_FOLDS,
                              flights: DataFrame | str | None = None) -> DataFrame:
@@ -263,9 +295,8 @@ def train_all_candidates_job(spark: SparkSession, data_dir: str, export: str | N
 
 def _cv_report(spark: SparkSession, data_dir: str, candidate: models.Candidate, spec: FlightSpec, seed: int,
                parallelism: int) -> DataFrame:
-    rows = model_rows(split_flights(read_ontime(spark, data_dir), spec, seed), spec)
-    with persisted(rows.where(~F.col("is_test"))) as train:
-        cvm = cross_validate(train, candidate, spec, parallelism=parallelism, seed=seed, refit=False)
+    with persisted_split(read_ontime(spark, data_dir), spec, seed) as rows:
+        cvm = cross_validate(rows.where(~F.col("is_test")), candidate, spec, parallelism=parallelism, seed=seed, refit=False)
         return grid_report(spark, candidate, list(cvm.avgMetrics))
 
 

@@ -49,14 +49,14 @@ class ParsedLines:
     headers: DataFrame
 
 
-def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` as ``(file_name, line_no, line)``.
+def lines_from_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the text files under ``path`` (one path or several) as ``(file_name, line_no, line)``.
 
     A large file is read by several tasks, each a block of it.  Lines are
     numbered within their block and shifted by the line counts of the blocks
     before, one small row per block.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
     blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -66,14 +66,6 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
         "file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
-def lines_of_text(files: DataFrame) -> DataFrame:
-    """Split ``(file_name, value)`` whole-file rows into numbered lines."""
-    parts = F.split(F.col("value"), "\n", -1)
-    parts = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_name", F.posexplode(parts).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 

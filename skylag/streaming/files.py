@@ -49,6 +49,17 @@ class CsvIngestStream:
         run_available(lines.writeStream.foreachBatch(self.process), checkpoint or os.path.join(self.root, "_checkpoint"))
         return self
 
+    def run_files(self, paths: DataFrame, checkpoint: str | None = None) -> "CsvIngestStream":
+        """Process every CSV file that a stream of paths has now, then stop.  Each
+        batch reads its files in blocks, so a file may be larger than memory."""
+        def process(batch: DataFrame, batch_id: int) -> None:
+            found = [r.path for r in batch.collect()]
+            if found:
+                self.process(csv_lines.lines_from_files(batch.sparkSession, found), batch_id)
+
+        run_available(paths.writeStream.foreachBatch(process), checkpoint or os.path.join(self.root, "_checkpoint"))
+        return self
+
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.flights).drop("batch_id")
 
@@ -64,16 +75,23 @@ def line_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def csv_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """CSV files landing under ``path`` as a stream of numbered lines; each
-    file is read whole so that its lines arrive together."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """Paths of the CSV files landing under ``path``, as a stream for
+    :meth:`CsvIngestStream.run_files`.  Only the names are read here."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    return csv_lines.lines_of_text(files)
+    return reader.load(path).select("path")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stored CSV lines as a stream into the typed flight table."""
     job = CsvIngestStream(new_work_dir(spark, "csv-stream"))
     return job.run(line_table_stream(spark, stream_path(data_dir, ONTIME_LINES))).table(spark)
+
+
+def ingest_landing_folder(spark: SparkSession, folder: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the CSV files that have landed in ``folder`` since the last run with
+    the same ``root`` and return the typed flight table of all runs."""
+    job = CsvIngestStream(root or new_work_dir(spark, "csv-files"))
+    return job.run_files(csv_file_stream(spark, folder, max_files_per_trigger)).table(spark)
