@@ -23,11 +23,13 @@ _WHITE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 def _split(rows: DataFrame, prefix: list[str], width: int) -> DataFrame:
     """One radix pass: rows that agree on ``prefix`` and the next ``width``
-    bytes get the smallest doc_id among them as their group."""
-    rows = rows.withColumn("digit", F.expr(f"substring(rest, 1, {width})"))
+    bytes form a group, named by the smallest doc_id in it.  A doc_id that comes
+    with several texts can name several groups; ``tag`` tells those apart."""
+    rows = rows.withColumn("digit", F.expr(f"if(doc_id is null, null, substring(rest, 1, {width}))"))
     keys = [*prefix, "digit"]
     groups = (rows.where("doc_id is not null").groupBy(*keys)
-              .agg(F.min("doc_id").alias("keep"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+              .agg(F.min("doc_id").alias("keep"), F.count(F.lit(1)).alias("copies"), F.min(F.xxhash64(*prefix, "rest")).alias("next_tag"))
+              .where("copies > 1"))
     # One row per group on the right: a group that holds much of the corpus is
     # split over tasks by adaptive execution.
     joined = rows.join(groups.withColumnRenamed("keep", "next_keep"), keys, "left")
@@ -35,7 +37,7 @@ def _split(rows: DataFrame, prefix: list[str], width: int) -> DataFrame:
     text_sha256 = F.col("text_sha256") if "text_sha256" in rows.columns else F.sha2("rest", 256).alias("text_sha256")
     return joined.select(
         "doc_id", text_sha256, F.coalesce("next_keep", "doc_id").alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).alias("group_size"),
+        F.coalesce("copies", F.lit(1)).alias("group_size"), F.col("next_tag").alias("tag"),
         F.when(F.col("copies").isNotNull() & (F.octet_length("rest") > width), rest).alias("rest"))
 
 
@@ -55,12 +57,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     done, width = [], FIRST_BYTES
     while True:
         current = stored(split, "radix")
-        done.append(current.where("rest is null").drop("rest"))
+        done.append(current.where("rest is null").drop("rest", "tag"))
         active = current.where("rest is not null")
         if active.isEmpty():
             break
         width *= WIDENING
-        split = _split(active.drop("group_size"), ["keep_id"], width)
+        split = _split(active.drop("group_size"), ["keep_id", "tag"], width)
     result = done[0]
     for finished in done[1:]:
         result = result.unionByName(finished)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.sampling import in_fold, sample_per_class
+from skylag.llm.sampling import in_fold, sample_per_class, sampled_texts
 from skylag.llm.storage import read_documents
 from skylag.llm.text_arrays import IS_LETTER_BYTE, SpanHasher, find_words, text_slices
 
@@ -184,8 +184,7 @@ def train_on_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """Fit on a bounded sample of ``docs`` (``doc_id, text, lang``)."""
     usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_MAX_CHARS))
     chosen = sample_per_class(usable.select("doc_id", F.col("lang").alias("label")), per_language)
-    # Bounded by the number of languages, so each task can hold it.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    rows = sampled_texts(usable, chosen)
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 

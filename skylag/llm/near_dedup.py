@@ -66,9 +66,8 @@ def _shard_keys(max_distance: int) -> list:
     """One column per pair of blocks: the pair's number and its bits."""
     edges = [64 * i // (max_distance + 2) for i in range(max_distance + 3)]
     masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return [F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(signed(a | b)).cast("long")))
-            for i, (a, b) in enumerate(combinations(masks, 2))]
+    pairs = np.array([a | b for a, b in combinations(masks, 2)], np.uint64).view(np.int64).tolist()
+    return [F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(pair).cast("long"))) for i, pair in enumerate(pairs)]
 
 
 def links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from skylag.llm.storage import read_documents
 BASE_KINDS = ["assign", "access", "hex"]
 GUESSED_KIND = "credential"
 MIN_GUESSES_LOG10 = 10.0
+BLOCK_CHARS = 100_000
 
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -52,7 +54,12 @@ def _character_cost(c: str) -> float:
 
 def guesses_log10(value: str) -> float:
     """Log10 of the guesses that ``value`` withstands: the cheapest cut into
-    words, dates, repeats, keyboard walks and brute-force characters."""
+    words, dates, repeats, keyboard walks and brute-force characters.  Very long
+    values are cut at every BLOCK_CHARS as well, which bounds memory."""
+    return sum(_block_guesses(value[i:i + BLOCK_CHARS]) for i in range(0, len(value), BLOCK_CHARS))
+
+
+def _block_guesses(value: str) -> float:
     n = len(value)
     plain = value.lower() if value.isascii() else value
     spelled = plain.translate(_LEET)
@@ -100,10 +107,11 @@ def find_secrets(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> lis
         for m in _ASSIGN.finditer(text):
             if m.end(2) - m.start(2) >= 6:
                 found.append(("assign", *m.span(), guesses_log10(m[2])))
-        known = [(a, b) for _, a, b, _ in found]
+        starts, ends = [a for _, a, _, _ in found], [b for _, _, b, _ in found]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for a, b in known):
+            after = bisect_right(ends, start)  # the first span that ends behind this start
+            if after == len(ends) or starts[after] >= end:
                 strength = guesses_log10(m[1])
                 if strength >= min_guesses_log10:
                     found.append((GUESSED_KIND, start, end, strength))

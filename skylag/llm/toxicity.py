@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.sampling import in_fold, sample_per_class
+from skylag.llm.sampling import in_fold, sample_per_class, sampled_texts
 from skylag.llm.storage import read_documents
 from skylag.llm.text_arrays import SpanHasher, find_words, text_slices
 from skylag.sources.tables import read_table
@@ -96,13 +96,14 @@ def train(texts: list[str], toxic: list[int], share: float | None = None) -> Fac
 
 def train_on_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> FactorizationMachine:
     """Fit on a bounded sample of the labelled documents: as many toxic as clean
-    ones, as far as there are enough, corrected for how common each is."""
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").alias("label"))
+    ones, as far as there are enough, corrected for how common each is.  Labels
+    of documents that aren't in ``docs`` are not used."""
+    known = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").alias("label"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     usable = docs.where(F.length("text") <= SAMPLE_MAX_CHARS)
     chosen = sample_per_class(known.join(usable.select("doc_id"), "doc_id"), per_class)
-    # At most twice per_class rows, so each task can hold them.
-    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    rows = sampled_texts(usable, chosen)
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return train([r["text"] for r in rows], [r["label"] for r in rows], share if 0 < share < 1 else None)
 

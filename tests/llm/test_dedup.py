@@ -31,12 +31,20 @@ def test_exact_duplicates_match_grouping_by_normalised_text(documents):
 
 
 def test_exact_duplicates_of_odd_rows(documents):
-    rows = exact_duplicates(documents(["a", "a", "a", "b", "b"], ids=[4, 4, 7, None, None])).collect()
+    rows = exact_duplicates(documents(["a", "a", "a", "b", "a"], ids=[4, 4, 7, None, None])).collect()
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows if r.doc_id) == [(4, 4, 3, True), (4, 4, 3, True), (7, 4, 3, False)]
     assert [(r.keep_id, r.group_size, r.kept) for r in rows if r.doc_id is None] == [(None, 1, True)] * 2
     assert exact_duplicates(documents([]).limit(0)).count() == 0
 
 
+def test_exact_duplicates_with_one_id_on_several_texts(documents):
+    same = "s" * 5000
+    texts = ["x" * 64 + same, "y" * 64 + same] * 2
+    rows = exact_duplicates(documents(texts, ids=[5, 5, 6, 7])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in rows) == [(5, 5, 2), (5, 5, 2), (6, 5, 2), (7, 5, 2)]
+    assert len({r.text_sha256 for r in rows}) == 2
+
+
 def plain_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

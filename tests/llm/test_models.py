@@ -12,6 +12,7 @@ from skylag.llm import language_id, quality, toxicity
 from skylag.llm.decontamination import benchmark_leaks, tiles
 from skylag.llm.language_id import LanguageModel, identify
 from skylag.llm.quality import perplexities, quality_filter
+from skylag.llm.sampling import sample_per_class, sampled_texts
 
 SYLLABLES = {"en": ["the", "ing", "wh", "th", "er", "ly"], "de": ["sch", "ung", "ei", "ß", "ü", "zu"], "es": ["ción", "ñ", "os", "ll", "que", "ar"]}
 
@@ -84,6 +85,22 @@ def test_toxicity_learns_terms_that_only_count_together(documents):
     assert toxicity.toxicity_scores(documents(["a", None]), untrained).first().score == 0.5
 
 
+def test_toxicity_uses_no_labels_of_other_documents(spark, documents):
+    texts = ["calm river"] * 30 + ["vile river"] * 30
+    docs = documents(texts)
+    own = [(i, int(i >= 30)) for i in range(60)]
+    others = [(i, 1) for i in range(60, 1000)]
+    one, two = (toxicity.train_on_sample(docs, spark.createDataFrame(rows, "doc_id long, toxic int")) for rows in (own, own + others))
+    assert one.bias == two.bias and (one.weights == two.weights).all()
+
+
+def test_training_samples_count_repeated_rows_once(spark, documents):
+    docs = documents(["b", "a", "c", "a"], ids=[1, 1, 2, None])
+    chosen = sample_per_class(spark.createDataFrame([(1, "x")] * 50 + [(2, "x"), (3, "y")], "doc_id long, label string"), 2)
+    assert sorted(map(tuple, chosen.collect())) == [(1, "x"), (2, "x"), (3, "y")]
+    assert [tuple(r) for r in sampled_texts(docs, chosen)] == [(1, "x", "a"), (2, "x", "c")]
+
+
 def plain_kneser_ney(trusted, order=4):
     """Probability of the last of ``order`` characters, by the formulas."""
     grams = lambda t: [("\2" * (order - 1) + t + "\3")[i:i + order] for i in range(len(t) + 1)]
