@@ -101,3 +101,14 @@ def test_contexts_of_known_entities_reveal_other_identifiers(documents):
     assert not any(more.values())
     assert personal_data_spans(documents([]).limit(0)).count() == 0
     assert secret_spans(documents([]).limit(0)).count() == 0
+
+
+def test_long_values_and_many_credentials():
+    # Made-up credentials.  Blocks of a long value add up.
+    value = "kV9xQ2mZ" * 20_000
+    whole = guesses_log10(value)
+    size = secrets.BLOCK_CHARS
+    assert whole == guesses_log10(value[:size]) + guesses_log10(value[size:])
+    text = "token=abcdef pwd=xK9qLw2ZpR7v " * 3000
+    kinds = [kind for kind, *_ in find_secrets(text)]
+    assert kinds.count("assign") == kinds.count(secrets.GUESSED_KIND) == 3000
