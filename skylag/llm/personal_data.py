@@ -68,34 +68,40 @@ def _passes_luhn(value: Column) -> Column:
 
 
 def _base_spans(text: Column) -> Column:
+    """Entities of known formats as ``(kind, start, end, before, value)``."""
     kinds = {
         "email": (text.contains("@"), _EMAIL, lambda v: F.lit(True)),
         "ip": (text.rlike(r"[0-9]\.[0-9]"), _IP, lambda v: v.rlike(_OCTETS)),
         "card": (text.rlike("[0-9]"), _CARD, lambda v: F.length(_digits(v)).between(14, 19) & _passes_luhn(v)),
         "phone": (text.contains("+"), _PHONE, lambda v: F.length(_digits(v)).between(10, 15)),
     }
-    nothing = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
+    nothing = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,before:string,value:string>>")
 
     def of(kind: str) -> Column:
         possible, pattern, holds = kinds[kind]
         found = F.filter(_matches(text, pattern), lambda m: holds(m["value"]))
         return F.when(possible, F.transform(found, lambda m: F.struct(
-            F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))).otherwise(nothing)
+            F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+            m["before"].alias("before"), m["value"].alias("value")))).otherwise(nothing)
 
     return F.concat(*map(of, BASE_KINDS))
 
 
 def _introduced_values(rows: DataFrame) -> DataFrame:
-    """Values with digits and the two words before each: ``doc_id, start, end,
-    value, pattern, known``.  A value is known where a base span starts."""
-    one = rows.select("doc_id", "found", F.explode("values").alias("v"))
-    words = F.regexp_extract(F.lower("v.before"), r"(\S+\s+\S+)\s*$", 1)
-    overlaps = F.exists("found", lambda s: (s["start"] < F.col("v.end")) & (s["end"] > F.col("v.start")))
-    starts = F.exists("found", lambda s: (s["start"] >= F.col("v.start")) & (s["start"] < F.col("v.end")))
-    value = F.regexp_replace("v.value", r"[.,;:!?)\]\"']+$", "")
+    """Entities of known formats, and other values with digits, with the two
+    words before each: ``doc_id, start, end, value, pattern, known``."""
+
+    def listed(items: Column, known: bool) -> Column:
+        return F.transform(items, lambda v: F.struct(
+            v["before"].alias("before"), v["value"].alias("value"), v["start"].alias("start"), F.lit(known).alias("known")))
+
+    others = F.filter("values", lambda v: ~F.exists("entities", lambda s: (s["start"] < v["end"]) & (s["end"] > v["start"])))
+    one = rows.select("doc_id", F.explode(F.concat(listed(F.col("entities"), True), listed(others, False))).alias("v"))
+    # An entity can start inside a word, as after a bracket; that word is no context.
+    words = F.regexp_extract(F.lower("v.before"), r"(\S+\s+\S+)\s+\S*$", 1)
+    value = F.when(F.col("v.known"), F.col("v.value")).otherwise(F.regexp_replace("v.value", r"[.,;:!?)\]\"']+$", ""))
     return one.select("doc_id", F.col("v.start").alias("start"), (F.col("v.start") + F.char_length(value)).alias("end"),
-                      value.alias("value"), F.regexp_replace(words, r"\s+", " ").alias("pattern"), starts.alias("known"),
-                      overlaps.alias("overlaps")).where("pattern <> '' and (known or not overlaps)")
+                      value.alias("value"), F.regexp_replace(words, r"\s+", " ").alias("pattern"), F.col("v.known").alias("known")).where("pattern <> ''")
 
 
 def identifiers_by_context(introduced: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -122,11 +128,12 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     nothing = F.array().cast("array<struct<before:string,value:string,start:bigint,end:bigint>>")
     values = F.when(text.rlike("[0-9]"), _matches(text, _VALUE)).otherwise(nothing)
-    rows = stored(docs.select(F.col("doc_id").cast("long"), _base_spans(text).alias("found"), values.alias("values")), "entities")
-    more = (identifiers_by_context(_introduced_values(rows.where("size(values) > 0"))).groupBy("doc_id")
+    rows = stored(docs.select(F.col("doc_id").cast("long"), _base_spans(text).alias("entities"), values.alias("values")), "entities")
+    more = (identifiers_by_context(_introduced_values(rows)).groupBy("doc_id")
             .agg(F.collect_set(F.struct(F.lit(CONTEXT_KIND).alias("kind"), "start", "end")).alias("more")))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    return rows.join(more, "doc_id", "left").select("doc_id", F.concat("found", F.coalesce("more", none)).alias("found"))
+    found = F.transform("entities", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return rows.join(more, "doc_id", "left").select("doc_id", F.concat(found, F.coalesce("more", none)).alias("found"))
 
 
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,22 @@ def test_contexts_of_known_entities_reveal_other_identifiers(documents):
     assert secret_spans(documents([]).limit(0)).count() == 0
 
 
+def identifiers(rows, texts):
+    return {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in sorted(r.found, key=lambda s: s.start) if s.kind == personal_data.CONTEXT_KIND]
+            for r in rows if any(s.kind == personal_data.CONTEXT_KIND for s in r.found)}
+
+
+@pytest.mark.parametrize("known", [
+    [f"You can reach me under +1 (555) 010-99{i} today" for i in range(10, 18)],
+    [f"You can reach me under 4111 1111 1111 {n} today" for n in range(1000, 1100) if luhn(f"411111111111{n}")],
+    [f"You can reach me under {name}@mail.example.com today" for name in ("ann", "bob", "cleo", "dan", "eve", "fay")],
+])
+def test_entities_of_every_format_teach_their_contexts(documents, known):
+    # Made-up numbers and addresses; they differ only after their first word, or have no digit.
+    texts = known + ["Then reach me under AB-778899-Z now"]
+    assert identifiers(personal_data_spans(documents(texts)).collect(), texts) == {len(known): ["AB-778899-Z"]}
+
+
 def test_long_values_and_many_credentials():
     # Made-up credentials.  Blocks of a long value add up.
     value = "kV9xQ2mZ" * 20_000
