@@ -39,20 +39,22 @@ _VALUE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 def _matches(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` as ``(before, value, start, end)``; ``before`` is
-    the end of the text between the last match and this one."""
+    the end of the text before it, earlier matches included."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda value, gap: F.struct(
-        value.alias("value"), F.char_length(gap).cast("long").alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+        value.alias("value"), F.char_length(gap).cast("long").alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("between")))
     nothing = F.array().cast("array<struct<before:string,value:string,start:bigint,end:bigint>>")
 
     def place(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
         end = start + F.char_length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(done["found"], F.struct(
-            pair["before"].alias("before"), pair["value"].alias("value"), start.alias("start"), end.alias("end"))).alias("found"))
+        before = F.right(F.concat(done["tail"], pair["between"]), F.lit(CONTEXT_CHARS))
+        tail = F.right(F.concat(done["tail"], pair["between"], F.right(pair["value"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(done["found"], F.struct(
+            before.alias("before"), pair["value"].alias("value"), start.alias("start"), end.alias("end"))).alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found")), place, lambda done: done["found"])
+    return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), nothing.alias("found")), place, lambda done: done["found"])
 
 
 def _digits(value: Column) -> Column:
@@ -88,8 +90,9 @@ def _base_spans(text: Column) -> Column:
 
 
 def _introduced_values(rows: DataFrame) -> DataFrame:
-    """Entities of known formats, and other values with digits, with the two
-    words before each: ``doc_id, start, end, value, pattern, known``."""
+    """Entities of known formats, and other values with digits, with the word
+    and the two words before each as its patterns: ``doc_id, start, end, value,
+    pattern, known``."""
 
     def listed(items: Column, known: bool) -> Column:
         return F.transform(items, lambda v: F.struct(
@@ -98,10 +101,11 @@ def _introduced_values(rows: DataFrame) -> DataFrame:
     others = F.filter("values", lambda v: ~F.exists("entities", lambda s: (s["start"] < v["end"]) & (s["end"] > v["start"])))
     one = rows.select("doc_id", F.explode(F.concat(listed(F.col("entities"), True), listed(others, False))).alias("v"))
     # An entity can start inside a word, as after a bracket; that word is no context.
-    words = F.regexp_extract(F.lower("v.before"), r"(\S+\s+\S+)\s+\S*$", 1)
+    patterns = F.array(*(F.regexp_replace(F.regexp_extract(F.lower("v.before"), words + r"\s+\S*$", 1), r"\s+", " ")
+                         for words in (r"(\S+)", r"(\S+\s+\S+)")))
     value = F.when(F.col("v.known"), F.col("v.value")).otherwise(F.regexp_replace("v.value", r"[.,;:!?)\]\"']+$", ""))
     return one.select("doc_id", F.col("v.start").alias("start"), (F.col("v.start") + F.char_length(value)).alias("end"),
-                      value.alias("value"), F.regexp_replace(words, r"\s+", " ").alias("pattern"), F.col("v.known").alias("known")).where("pattern <> ''")
+                      value.alias("value"), F.explode(patterns).alias("pattern"), F.col("v.known").alias("known")).where("pattern <> ''")
 
 
 def identifiers_by_context(introduced: DataFrame, rounds: int = ROUNDS) -> DataFrame:

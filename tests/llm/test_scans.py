@@ -119,6 +119,13 @@ def test_entities_of_every_format_teach_their_contexts(documents, known):
     assert identifiers(personal_data_spans(documents(texts)).collect(), texts) == {len(known): ["AB-778899-Z"]}
 
 
+def test_single_words_and_records_give_contexts(documents):
+    # Made-up records.
+    known = [f"Contact: {name}@mail.example.com" for name in ("ann", "bob", "cleo", "dan", "eve", "fay", "gus", "hal", "ida", "jo")]
+    texts = known + ["Contact: 12345678", "Count: 12345678x Contact: X1234567 Total: 123-45-6789"]
+    assert identifiers(personal_data_spans(documents(texts)).collect(), texts) == {10: ["12345678"], 11: ["X1234567"]}
+
+
 def test_long_values_and_many_credentials():
     # Made-up credentials.  Blocks of a long value add up.
     value = "kV9xQ2mZ" * 20_000
