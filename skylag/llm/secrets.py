@@ -29,8 +29,10 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # Wider credential contexts than the base format; the value may hold any
-# printable characters.
-_CONTEXT = re.compile(r"""(?ai)(?<![a-z0-9])(?:pwd|pass|passphrase|password|passwd|credentials?|auth|bearer|private_?key|access_?key|client_?secret|secret|token|api_?key)["']?[\x20\t]*(?:[:=]|=>|:=)[\x20\t]*["'`]?([!-&(-_a-~]{6,})""")
+# printable characters.  In quotes it ends at the closing one, else at white space.
+_CONTEXT = re.compile(r"""(?ai)(?<![a-z0-9])(?:pwd|pass|passphrase|password|passwd|credentials?|auth|bearer|private_?key|access_?key|client_?secret|secret|token|api_?key)["']?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*(?:"((?:\\[!-~]|[!#-\[\]-~¡-ɏ]){6,})"|'((?:\\[!-~]|[!-&(-\[\]-~¡-ɏ]){6,})'|`((?:\\[!-~]|[!-\[\]-_a-~¡-ɏ]){6,})`|(?!"[^"\s]{0,5}"|'[^'\s]{0,5}'|`[^`\s]{0,5}`)["'`]?([!-~¡-ɏ]{6,}))""")
+# What can follow a value without quotes and not belong to it.
+_CLOSING = "\"'`.,;:!?)]}>"
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
 
 # Words that passwords and placeholders are made of, most usual first.
@@ -101,7 +103,8 @@ def _block_guesses(value: str) -> float:
 def find_secrets(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> list[tuple[str, int, int, float | None]]:
     """Spans ``(kind, start, end, guesses)`` in code points; ``guesses`` is the
     log10 strength of a credential's value.  Base formats are always reported;
-    a further credential only if it withstands enough guesses."""
+    a further credential, or one that goes on behind its base format, only if it
+    withstands enough guesses."""
     found = []
     if ":" in text or "=" in text:
         for m in _ASSIGN.finditer(text):
@@ -109,12 +112,14 @@ def find_secrets(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> lis
                 found.append(("assign", *m.span(), guesses_log10(m[2])))
         starts, ends = [a for _, a, _, _ in found], [b for _, _, b, _ in found]
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
+            value = m[m.lastindex].rstrip("\"'`") if m.lastindex == 4 else m[m.lastindex]
+            start = m.start(m.lastindex)
+            needed = start + len(value.rstrip(_CLOSING) if m.lastindex == 4 else value)
             after = bisect_right(ends, start)  # the first span that ends behind this start
-            if after == len(ends) or starts[after] >= end:
-                strength = guesses_log10(m[1])
+            if len(value) >= 6 and (after == len(ends) or starts[after] > start or ends[after] < needed):
+                strength = guesses_log10(value)
                 if strength >= min_guesses_log10:
-                    found.append((GUESSED_KIND, start, end, strength))
+                    found.append((GUESSED_KIND, start, start + len(value), strength))
     found += [("access", *m.span(), None) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), None) for m in _HEX.finditer(text)]
     return found

@@ -92,6 +92,18 @@ def test_only_strong_credentials_are_added():
     assert [(k, text[a:b]) for k, a, b, _ in found] == [("credential", "qZ8$kfLw!9xTr2")]
 
 
+@pytest.mark.parametrize("text, value", [
+    ('password = "sunshine$9fK2!xQz7"', "sunshine$9fK2!xQz7"), ("secret: sunshine$9fK2!xQz7\n", "sunshine$9fK2!xQz7"),
+    ("{'token':'sunshine\"9fK2!xQz7','n':1}", 'sunshine"9fK2!xQz7'), ("token=sunshineü9fK2!xQz7 ", "sunshineü9fK2!xQz7"),
+    ('{"password":"xK9qLw2ZpR7v","n":1}', None), ("(token=xK9qLw2ZpR7v).", None), ('token=abcdef {"pwd":"abc","id":"xK9qLw2ZpR7v"}', None), ('"token=xK9qLw2ZpR7v"', None),
+])
+def test_credentials_are_whole_behind_base_characters(text, value):
+    # Made-up credentials.
+    found = find_secrets(text)
+    assert [k for k, *_ in found][:1] == ["assign"]
+    assert [(text[a:b], g) for k, a, b, g in found if k == secrets.GUESSED_KIND] == ([(value, guesses_log10(value))] if value else [])
+
+
 def test_contexts_of_known_entities_reveal_other_identifiers(documents):
     known = [f"Please write to person{i}@mail.example.com today" for i in range(12)]
     unseen = ["They write to AB-778899-Z now", "Build of version 778899 is out", "Nothing to see"]
