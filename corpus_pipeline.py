@@ -2,15 +2,17 @@
 
 Each stage takes the documents that the one before has kept, written as
 Parquet, and decides about all of them.  All but the last return documents
-with their columns unchanged.
+with their columns unchanged.  A doc_id can come with several texts; each is
+decided about by itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag.llm.decontamination import benchmark_leaks
-from skylag.llm.exact_dedup import exact_duplicates
+from skylag.llm.exact_dedup import compared_bytes, exact_duplicates
 from skylag.llm.language_id import in_known_language, train_on_sample
 from skylag.llm.near_dedup import near_duplicates
 from skylag.llm.packing import pack_documents
@@ -26,21 +28,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return in_known_language(docs, train_on_sample(docs), MIN_LANGUAGE_SHARE)
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``, which tells texts of one doc_id apart; null
+    without doc_id."""
+    return docs.withColumn("row_id", F.expr("if(doc_id is null, null, xxhash64(doc_id, text))"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one of each group of equal texts, and one of rows that are repeated."""
+    copies = exact_duplicates(docs).where("not kept").select("doc_id", "text_sha256")
+    single = (docs.groupBy("doc_id", F.sha2(compared_bytes("text"), 256).alias("text_sha256"))
+              .agg(F.min(F.struct(*docs.columns)).alias("row")))
+    return single.join(copies, ["doc_id", "text_sha256"], "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one of each group of near copies: that with the smallest doc_id."""
+    rows = with_row_id(docs)
+    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    members = stored(found.select(F.col("doc_id").alias("row_id"), "component_id")
+                     .join(rows.select("row_id", "doc_id"), "row_id"), "near_copies")
+    kept = (members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first"), F.count(F.lit(1)).alias("size"))
+            .where("size > 1").select("component_id", F.col("first.row_id").alias("kept_id")))
+    copies = members.join(kept, "component_id").where("row_id <> kept_id").select("row_id")
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_id(docs)
+    leaks = benchmark_leaks(rows.select(F.col("row_id").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ needs few rounds, and only documents that still share a group take part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.storage import read_documents, stored
@@ -21,6 +21,12 @@ WIDENING = 16
 _WHITE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
+def compared_bytes(text: str) -> Column:
+    """What is compared of column ``text``: its bytes, with each run of white
+    space as one space; null text is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), _WHITE_SPACE, " ").cast("binary")
+
+
 def _split(rows: DataFrame, prefix: list[str], width: int) -> DataFrame:
     """One radix pass: rows that agree on ``prefix`` and the next ``width``
     bytes form a group, named by the smallest doc_id in it.  A doc_id that comes
@@ -50,8 +56,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     that repeat one doc_id and its text count in the group and are kept
     together; a row without doc_id is kept and grouped with nothing.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE_SPACE, " ")
-    rows = docs.select(F.col("doc_id").cast("long"), text.cast("binary").alias("rest"))
+    rows = docs.select(F.col("doc_id").cast("long"), compared_bytes("text").alias("rest"))
     rows = rows.select("doc_id", "rest", F.octet_length("rest").alias("size"))
     split = _split(rows, ["size"], FIRST_BYTES)
     done, width = [], FIRST_BYTES
