@@ -28,6 +28,12 @@ FACTORS = 4
 # A term is used if its share of texts differs between the classes by so many
 # standard errors; the rest of a vocabulary is chance.
 MIN_DEVIATIONS = 4.0
+# Two terms are used as well if, among texts with either one, the other changes
+# the share of toxic texts by so many standard errors.  There are far more pairs
+# than terms, so chance reaches further.
+MIN_PAIR_DEVIATIONS = 6.0
+MIN_PAIR_TEXTS = 20
+PAIR_BLOCK = 1024
 PASSES = 150
 STEP, DECAY = 0.1, 1e-4
 
@@ -53,6 +59,51 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, (SpanHasher(data).hashes(starts, ends) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def _deviations(toxic: np.ndarray, total: np.ndarray, all_toxic: np.ndarray, all_total: np.ndarray) -> np.ndarray:
+    """Root of the likelihood ratio between one share of toxic texts in a group
+    and its rest, and one share in both."""
+
+    def fit(k: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return k * np.log(np.maximum(k, 1) / np.maximum(n, 1)) + (n - k) * np.log(np.maximum(n - k, 1) / np.maximum(n, 1))
+
+    gain = fit(toxic, total) + fit(all_toxic - toxic, all_total - total) - fit(all_toxic, all_total)
+    return np.sqrt(2 * np.maximum(gain, 0))
+
+
+def telling_pairs(rows: np.ndarray, buckets: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Buckets of terms that tell the classes apart beside another term, from
+    distinct (text, bucket) pairs."""
+    counts = np.bincount(buckets, minlength=BUCKETS)
+    common = np.flatnonzero(counts >= MIN_PAIR_TEXTS)
+    total, toxic = counts[common].astype(float), np.bincount(buckets, y[rows], BUCKETS)[common]
+    place = np.full(BUCKETS, -1)
+    place[common] = np.arange(len(common))
+    order = np.argsort(place[buckets], kind="stable")
+    rows, places = rows[order], place[buckets][order]
+
+    def block(first: int) -> np.ndarray:
+        a, b = np.searchsorted(places, [first, first + PAIR_BLOCK])
+        held = np.zeros((len(y), min(PAIR_BLOCK, len(common) - first)), np.float32)
+        held[rows[a:b], places[a:b] - first] = 1
+        return held
+
+    told = np.zeros(len(common), bool)
+    for i in range(0, len(common), PAIR_BLOCK):
+        left = block(i)
+        left_toxic = left[y > 0]
+        for j in range(i, len(common), PAIR_BLOCK):
+            right = block(j)
+            both, both_toxic = left.T @ right, left_toxic.T @ right[y > 0]
+            a, b = np.nonzero(both >= 2)
+            n, k = both[a, b].astype(float), both_toxic[a, b].astype(float)
+            a, b = a + i, b + j
+            strong = _deviations(k, n, toxic[a], total[a]) >= MIN_PAIR_DEVIATIONS
+            a, b, n, k = a[strong], b[strong], n[strong], k[strong]
+            strong = _deviations(k, n, toxic[b], total[b]) >= MIN_PAIR_DEVIATIONS
+            told[a[strong]] = told[b[strong]] = True
+    return common[told]
+
+
 def train(texts: list[str], toxic: list[int], share: float | None = None) -> FactorizationMachine:
     """Fit on texts with labels 0 and 1.  ``share`` is the part of toxic texts
     to expect, where it differs from that of the sample."""
@@ -68,6 +119,7 @@ def train(texts: list[str], toxic: list[int], share: float | None = None) -> Fac
     pooled = (np.bincount(buckets, minlength=BUCKETS) + 1) / (n + 2)
     deviations = np.abs(with_toxic - with_clean) / np.sqrt(pooled * (1 - pooled) * (1 / positives + 1 / negatives))
     used = np.flatnonzero((deviations >= MIN_DEVIATIONS) & (min(y.sum(), n - y.sum()) > 0))
+    used = np.union1d(used, telling_pairs(rows, buckets, y))
     column = np.zeros(BUCKETS, np.int32)
     column[used] = np.arange(1, len(used) + 1)
     model = FactorizationMachine(0.0, column, np.zeros(len(used) + 1), np.random.default_rng(5).normal(0, 0.05, (len(used) + 1, FACTORS)))

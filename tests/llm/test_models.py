@@ -85,6 +85,21 @@ def test_toxicity_learns_terms_that_only_count_together(documents):
     assert toxicity.toxicity_scores(documents(["a", None]), untrained).first().score == 0.5
 
 
+def test_toxicity_learns_pairs_of_terms_that_are_as_common_in_clean_texts(documents):
+    rng = random.Random(3)
+
+    def text(*terms):
+        words = rng.choices(["stone", "river", "green", "walk", "cloud"], k=20) + list(terms)
+        return " ".join(rng.sample(words, len(words)))
+
+    # Each of the first two terms is in half the texts of both classes.
+    cases = [(("groupish",), 0), (("mildish",), 0), (("groupish", "mildish"), 1), (("insultish",), 1)]
+    texts, labels = zip(*[(text(*terms), label) for terms, label in cases * 150])
+    fresh = [(text(*terms), label) for terms, label in cases * 20]
+    rows = sorted(toxicity.toxicity_scores(documents([t for t, _ in fresh]), toxicity.train(list(texts), list(labels))).collect())
+    assert [int(r.score >= 0.5) for r in rows] == [label for _, label in fresh]
+
+
 def test_toxicity_uses_no_labels_of_other_documents(spark, documents):
     texts = ["calm river"] * 30 + ["vile river"] * 30
     docs = documents(texts)
