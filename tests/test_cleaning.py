@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import duck, same_rows
+from table_checks import duck, same_rows
 from skylag.operators import audit, cleaning
 from skylag.plans import history
 from skylag.spec import FLIGHT_COLUMNS

@@ -1,7 +1,7 @@
 """Parsing headered CSV lines: headers by name, quotes, BOM, carriage
 returns, empty and malformed lines."""
 
-from conftest import duck, same_rows
+from table_checks import duck, same_rows
 from skylag.plans import ingest
 from skylag.sources import csv_lines
 from skylag.spec import FLIGHT_COLUMNS

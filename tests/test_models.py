@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from table_checks import duck
 from skylag.operators import features, models
 from skylag.plans import modelling, training
 from skylag.spec import FEATURE_COLUMNS

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of
+from table_checks import duck, rows_of
 from skylag.operators import models
 from skylag.operators.cleaning import has_all_features
 from skylag.plans import backtest, history, refresh, training

@@ -66,7 +66,7 @@ def test_category_checks(spark, mid_dir):
 
 
 def test_unseen_categories_match_sql(spark, mid_dir, odd_dir):
-    from conftest import duck, same_rows
+    from table_checks import duck, same_rows
     for d in (mid_dir, odd_dir):
         a, b = same_rows(scoring.unseen_category_rate(spark, d).collect(), duck(d, scoring.UNSEEN_CATEGORY_RATE_SQL))
         assert a == b

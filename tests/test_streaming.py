@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import duck, same_rows
+from table_checks import duck, same_rows
 from skylag.streaming import feed, files
 from skylag.sources.tables import read_flight_updates, read_ontime_lines
 
