@@ -30,6 +30,7 @@ def ridge_from_sums(sums: np.ndarray, reg_param: float) -> tuple[float, np.ndarr
     The sums are whole numbers, and covariances are taken in exact arithmetic, so
     a constant feature has a variance of exactly 0, and gets weight 0."""
     whole = np.array([[int(v) for v in row] for row in sums], object)
+    sums = whole.astype(float)
     n = whole[0, 0]
     cov = ((n * whole - np.outer(whole[0], whole[0])) / n ** 2).astype(float)[1:, 1:]
     mean = sums[0, 1:] / n
@@ -45,15 +46,16 @@ def ridge_from_sums(sums: np.ndarray, reg_param: float) -> tuple[float, np.ndarr
 def rmse_from_sums(sums: np.ndarray, intercept: float, weights: np.ndarray) -> float:
     """Root mean squared error of a linear model on the rows behind ``sums``."""
     error = np.concatenate([[-intercept], -weights, [1.0]])
-    return float(np.sqrt(max(0.0, error @ sums @ error) / sums[0, 0]))
+    return float(np.sqrt(max(0.0, error @ sums.astype(float) @ error) / float(sums[0, 0])))
 
 
 def _cells(clean: DataFrame, codes: list[str], spec: FlightSpec) -> tuple[DataFrame, list[str]]:
     """Per month and pair of codes: ``n_all`` rows, and over its rows with all
-    features the sums of products of (1, numeric features, label)."""
-    parts = [F.lit(1.0), *[F.col(c).cast("double") for c in (*spec.numeric_features, spec.label)]]
+    features the sums of products of (1, numeric features, label), as exact whole
+    numbers at any number of flights."""
+    parts = [F.lit(1).cast("decimal(10,0)"), *[F.col(c).cast("decimal(10,0)") for c in (*spec.numeric_features, spec.label)]]
     complete = has_all_features(spec)
-    sums = {f"s{i}_{j}": F.coalesce(F.sum(F.when(complete, parts[i] * parts[j])), F.lit(0.0))
+    sums = {f"s{i}_{j}": F.coalesce(F.sum(F.when(complete, parts[i] * parts[j])), F.lit(0)).cast("decimal(38,0)")
             for i in range(len(parts)) for j in range(i, len(parts))}
     cells = clean.groupBy("Year", "Month", *codes).agg(
         F.count(F.lit(1)).alias("n_all"), *[s.alias(name) for name, s in sums.items()])
@@ -79,7 +81,7 @@ def _with_index(rows: DataFrame, code: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("at").orderBy(F.desc("n"), code)) - 1
     sizes = counts.groupBy("at").agg(F.count(F.lit(1)).alias("size"))
     return (rows.join(counts.select("at", code, rank.alias("rank")), ["at", code], "left").join(sizes, "at", "left")
-            .withColumn(f"{code}_index", F.coalesce("rank", "size", F.lit(0)).cast("double")).drop("rank", "size"))
+            .withColumn(f"{code}_index", F.coalesce("rank", "size", F.lit(0)).cast("decimal(10,0)")).drop("rank", "size"))
 
 
 def walk_forward(clean: DataFrame, reg_param: float = REG_PARAM, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
@@ -106,7 +108,8 @@ def walk_forward(clean: DataFrame, reg_param: float = REG_PARAM, spec: FlightSpe
 
     def product(i: int, j: int) -> Column:
         a, b = sorted((old.get(i, 0), old.get(j, 0)))
-        return F.col(f"s{a}_{b}") * index.get(i, F.lit(1.0)) * index.get(j, F.lit(1.0))
+        one = F.lit(1).cast("decimal(10,0)")
+        return F.col(f"s{a}_{b}") * index.get(i, one) * index.get(j, one)
 
     places = [(i, j) for i in range(size) for j in range(i, size)]
     moments = rows.groupBy("at", "own").agg(F.array(*[F.sum(product(i, j)) for i, j in places]).alias("sums"))
@@ -114,7 +117,7 @@ def walk_forward(clean: DataFrame, reg_param: float = REG_PARAM, spec: FlightSpe
                                       F.max(F.when(F.col("own"), F.col("sums"))).alias("test"))
 
     def matrix(flat: np.ndarray) -> np.ndarray:
-        out = np.zeros((size, size))
+        out = np.zeros((size, size), object)
         for (i, j), v in zip(places, flat):
             out[i, j] = out[j, i] = v
         return out
@@ -126,7 +129,7 @@ def walk_forward(clean: DataFrame, reg_param: float = REG_PARAM, spec: FlightSpe
                 rmse = baseline = None
                 if train[0, 0]:
                     rmse = rmse_from_sums(test, *ridge_from_sums(train, reg_param))
-                    baseline = rmse_from_sums(test, train[0, -1] / train[0, 0], np.zeros(size - 2))
+                    baseline = rmse_from_sums(test, float(train[0, -1] / train[0, 0]), np.zeros(size - 2))
                 found.append((year, month, int(train[0, 0]), int(test[0, 0]), rmse, baseline))
             yield pd.DataFrame(found, columns=["Year", "Month", "n_train", "n_test", "rmse", "baseline_rmse"])
 

@@ -77,45 +77,42 @@ def ingest_csv_files(spark: SparkSession, path: str, output: str, spec: FlightSp
     return ingest_lines(csv_lines.lines_from_files(spark, path), output, spec)
 
 
-# Reference SQL (DuckDB) over a view ``ontime_lines``.  Quoted sections of the
-# flight files never hold commas, so values are split at every comma here.
+# Reference SQL (DuckDB) over a view ``ontime_lines``.
 def _ingest_sql() -> tuple[str, str, str, str]:
     from skylag.plans.history import LENIENT_INT_SQL
 
     cols = DEFAULT_SPEC.columns
     expected = "[" + ", ".join(f"'{c}'" for c in cols) + "]"
-    base = f"""
+
+    def fields(text: str) -> str:
+        """Parts between double quotes; only commas in every other one separate."""
+        parts = f"list_transform(string_split({text}, '\"'), lambda part, i: CASE WHEN i % 2 = 1 THEN replace(part, ',', chr(10)) ELSE part END)"
+        return f"string_split(array_to_string({parts}, ''), chr(10))"
+
+    lines = f"""
 WITH l AS (
   SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM ontime_lines),
 h AS (
   SELECT file_name, count(*) AS n_lines,
-         list_transform(string_split(regexp_replace(max(CASE WHEN line_no = 1 THEN text END), '^' || chr(65279), ''), ','),
-                        lambda x: regexp_replace(x, '"([^"]*)"', '\\1', 'g')) AS names
-  FROM l GROUP BY file_name),
+         {fields("regexp_replace(max(CASE WHEN line_no = 1 THEN text END), '^' || chr(65279), '')")} AS names
+  FROM l GROUP BY file_name)"""
+    base = f"""{lines},
 d AS (
-  SELECT l.file_name, l.line_no, l.line, l.text, h.names,
-         len(string_split(regexp_replace(l.text, '"[^"]*"', '', 'g'), ',')) AS n_fields,
-         len(h.names) AS expected,
+  SELECT l.file_name, l.line_no, l.line, h.names, {fields("l.text")} AS fields, len(h.names) AS expected,
          list_bool_and(list_transform({expected}, lambda c: list_contains(h.names, c))) AS has_all
   FROM l JOIN h USING (file_name)
   WHERE l.line_no > 1 AND l.text <> '')"""
     values = []
     for c in cols:
-        v = f"regexp_replace(string_split(text, ',')[list_position(names, '{c}')], '\"([^\"]*)\"', '\\1', 'g')"
+        v = f"fields[list_position(names, '{c}')]"
         values.append(f"CASE WHEN {v} IN ('', 'NA') THEN NULL ELSE {v} END AS {c}")
     scan = base + f"""
 SELECT file_name, line_no, {', '.join(values)}
-FROM d WHERE n_fields = expected AND has_all"""
+FROM d WHERE len(fields) = expected AND has_all"""
     malformed = base + """
-SELECT file_name, line_no, CAST(n_fields AS INTEGER) AS n_fields, CAST(expected AS INTEGER) AS expected, line
-FROM d WHERE n_fields <> expected"""
-    header = f"""
-WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM ontime_lines),
-h AS (
-  SELECT file_name, count(*) AS n_lines,
-         list_transform(string_split(regexp_replace(max(CASE WHEN line_no = 1 THEN text END), '^' || chr(65279), ''), ','),
-                        lambda x: regexp_replace(x, '"([^"]*)"', '\\1', 'g')) AS names
-  FROM l GROUP BY file_name)
+SELECT file_name, line_no, CAST(len(fields) AS INTEGER) AS n_fields, CAST(expected AS INTEGER) AS expected, line
+FROM d WHERE len(fields) <> expected"""
+    header = f"""{lines}
 SELECT file_name, n_lines, coalesce(names = {expected}, false) AS header_ok,
        coalesce(list_sort(names) = list_sort({expected}), false) AS same_names
 FROM h"""

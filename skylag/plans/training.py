@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -42,6 +42,10 @@ PARALLEL_FOLDS = 2
 TEST_FRACTION = 0.2
 
 
+class MissingFeatureError(ValueError):
+    """Flights to train on lack a feature."""
+
+
 # --------------------------------------------------------------------------- rows
 
 def history_flights(spark: SparkSession, data_dir: str, flights: DataFrame | str | None = None,
@@ -55,12 +59,28 @@ def history_flights(spark: SparkSession, data_dir: str, flights: DataFrame | str
     return flights
 
 
+# How rows are split: by a hash of their content, by Spark's ``randomSplit``, or by
+# a whole number per row that the caller's own expression gives.
+BY_CONTENT, BY_CHANCE = "content", "chance"
+
+
 def split_flights(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED,
-                  test_fraction: float = TEST_FRACTION, num_folds: int = FOLDS) -> DataFrame:
+                  test_fraction: float = TEST_FRACTION, num_folds: int = FOLDS, split: str | Column = BY_CONTENT) -> DataFrame:
     """Clean flights with ``is_test`` (hold-out side) and ``fold`` (for the
-    training side).  Both are drawn from the raw row's content, so copies of a
-    record are separate rows with independent draws."""
-    return splitting.prepare_split(_fingerprinted(raw, spec), spec.columns, test_fraction, num_folds, seed)
+    training side).  By default both are drawn from the raw row's content, so copies
+    of a record are separate rows with independent draws.  A Column as ``split`` is
+    computed on the clean flights; see :func:`splitting.split_by_bucket`."""
+    return _split(_fingerprinted(raw, spec), spec, seed, test_fraction, num_folds, split)
+
+
+def _split(clean: DataFrame, spec: FlightSpec, seed: int, test_fraction: float, num_folds: int, split: str | Column) -> DataFrame:
+    if isinstance(split, Column):
+        return splitting.split_by_bucket(clean.drop(*splitting.FP), split, test_fraction, num_folds)
+    if split == BY_CHANCE:
+        return splitting.split_by_chance(clean.drop(*splitting.FP), test_fraction, num_folds, seed)
+    if split != BY_CONTENT:
+        raise ValueError(f"unknown way to split: {split}")
+    return splitting.prepare_split(clean, spec.columns, test_fraction, num_folds, seed)
 
 
 def _fingerprinted(raw: DataFrame, spec: FlightSpec) -> DataFrame:
@@ -70,11 +90,18 @@ def _fingerprinted(raw: DataFrame, spec: FlightSpec) -> DataFrame:
 
 
 @contextmanager
-def persisted_split(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED) -> Iterator[DataFrame]:
+def persisted_split(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED, skip_missing: bool = True,
+                    split: str | Column = BY_CONTENT) -> Iterator[DataFrame]:
     """The rows of :func:`split_flights` with all features, persisted.  The split
-    reads the clean flights several times, so they are held until it is done."""
+    reads the clean flights several times, so they are held until it is done.
+    Flights with a missing feature are left out, or with ``skip_missing=False``
+    fail the job before anything is fitted."""
     with persisted(_fingerprinted(raw, spec)) as clean:
-        rows = model_rows(splitting.prepare_split(clean, spec.columns, TEST_FRACTION, FOLDS, seed), spec)
+        if not skip_missing:
+            missing = clean.where(~cleaning.has_all_features(spec)).count()
+            if missing:
+                raise MissingFeatureError(f"{missing} clean flights lack a feature; see null_feature_check, or skip them")
+        rows = model_rows(_split(clean, spec, seed, TEST_FRACTION, FOLDS, split), spec)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.count()
     try:
@@ -217,7 +244,8 @@ def grid_report(spark: SparkSession, candidate: models.Candidate, metrics: list[
 
 def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models.Candidate],
                     spec: FlightSpec = DEFAULT_SPEC, seed: int = SEED, export: str | None = None,
-                    parallelism: int = PARALLEL_FOLDS, audit: bool = True) -> list[tuple]:
+                    parallelism: int = PARALLEL_FOLDS, audit: bool = True, skip_missing: bool = True,
+                    split: str | Column = BY_CONTENT) -> list[tuple]:
     """Clean, split once, tune every candidate by cross-validation on the
     training side, score the hold-out side and report each model's RMSE.
 
@@ -229,7 +257,7 @@ def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models
     if audit:
         null_label_audit(cleaning.cast_int_columns(raw, spec), spec)
     results = []
-    with persisted_split(raw, spec, seed) as rows:
+    with persisted_split(raw, spec, seed, skip_missing, split) as rows:
         train = rows.where(~F.col("is_test"))
         test = rows.where(F.col("is_test"))
         counts = rows.groupBy("is_test").count().collect()
@@ -252,16 +280,19 @@ def tune_candidates(spark: SparkSession, raw: DataFrame, candidates: list[models
 
 def train_job(spark: SparkSession, data_dir: str, export: str | None = None, seed: int = SEED,
               spec: FlightSpec = DEFAULT_SPEC, parallelism: int = PARALLEL_FOLDS,
-              flights: DataFrame | str | None = None) -> DataFrame:
+              flights: DataFrame | str | None = None, skip_missing: bool = True, split: str | Column = BY_CONTENT) -> DataFrame:
     """The train command: clean historical flights, split 80/20, tune the ridge
     model over regParam {0.3, 0.1} by 5-fold cross-validation, report the
     hold-out RMSE and optionally save the refit chain.  ``flights`` is a table or
-    the path of CSV files to train on instead of the history table.
+    the path of CSV files to train on instead of the history table.  Flights with a
+    missing feature are skipped, or with ``skip_missing=False`` fail the job.
+    ``split`` is explained at :func:`split_flights`.
 
     One row: ``model, n_train, n_test, best_reg_param, cv_rmse, test_rmse``.
     """
     cand = models.glm_candidate(spec)
-    res = tune_candidates(spark, history_flights(spark, data_dir, flights, spec), [cand], spec, seed, export, parallelism)
+    res = tune_candidates(spark, history_flights(spark, data_dir, flights, spec), [cand], spec, seed, export, parallelism,
+                          skip_missing=skip_missing, split=split)
     c, n_train, n_test, cv_rmse, test_rmse, best = res[0]
     return spark.createDataFrame(
         [(c.name, n_train, n_test, float(best[c.estimator.regParam]), cv_rmse, test_rmse)],
@@ -324,9 +355,10 @@ def cv_gbt(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpe
     return _cv_report(spark, data_dir, models.gbt_candidate(spec, seed), spec, seed, parallelism)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED, spec: FlightSpec = DEFAULT_SPEC,
+                     split: str | Column = BY_CONTENT) -> DataFrame:
     """Number of clean flights on each side of the 80/20 split."""
-    rows = split_flights(read_ontime(spark, data_dir), spec, seed)
+    rows = split_flights(read_ontime(spark, data_dir), spec, seed, split=split)
     return (rows.groupBy("is_test").agg(F.count(F.lit(1)).alias("n"))
             .select(F.when(F.col("is_test"), "test").otherwise("train").alias("split"), "n"))
 

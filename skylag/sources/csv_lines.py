@@ -24,11 +24,6 @@ from skylag.operators.partitioning import spread
 from skylag.spec import DEFAULT_SPEC, FlightSpec
 from skylag.workspace import written_table
 
-# A comma that is followed by an even number of double quotes, i.e. one that
-# stands outside a quoted section.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
-# A quoted section of a line or value.
-_QUOTED = '"([^"]*)"'
 _BOM = "﻿"
 
 
@@ -70,21 +65,19 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def unquote(value: Column) -> Column:
-    """A field with its double-quoted sections unwrapped: ``"K6M"`` is ``K6M``."""
-    return F.when(value.contains('"'), F.regexp_replace(value, _QUOTED, "$1")).otherwise(value)
-
-
 def split_fields(text: Column) -> Column:
-    """The raw fields of a line, split at commas outside double quotes.  A line
-    with an unclosed quote splits into too few fields, so it is malformed."""
-    return F.when(text.contains('"'), F.split(text, _FIELD_SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
+    """The fields of a line, without double quotes.  Quotes pair up from the left;
+    commas within a pair don't separate, and an unclosed quote runs to the end of
+    the line.  Of the parts between quotes, every second one is thus quoted."""
+    # A line holds no line feed, so one can stand for the commas that separate.
+    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", "\n")).otherwise(part))
+    return F.when(text.contains('"'), F.split(F.array_join(parts, ""), "\n", -1)).otherwise(F.split(text, ",", -1))
 
 
 def header_names(line: Column) -> Column:
     """Names of a header line, without byte-order mark, carriage return or quotes."""
     text = F.regexp_replace(_strip_cr(line), "^" + _BOM, "")
-    return F.transform(split_fields(text), unquote)
+    return split_fields(text)
 
 
 def file_headers(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
@@ -119,7 +112,7 @@ def header_positions(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataF
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Non-empty data lines with their raw fields (``_fields``) and what their
+    """Non-empty data lines with their fields (``_fields``) and what their
     file's header says."""
     data = spread(lines).where(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", _strip_cr(F.col("line")).alias("text")).where(F.col("text") != "")
@@ -136,7 +129,7 @@ def accepted_lines(split: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> DataFra
     """Well-formed lines of :func:`split_lines`, values in columns by name."""
     cols = []
     for i, c in enumerate(spec.columns):
-        v = unquote(F.get(F.col("_fields"), F.col(f"_p{i}")))
+        v = F.get(F.col("_fields"), F.col(f"_p{i}"))
         cols.append(F.when((v != F.lit("")) & (v != F.lit(NA_TOKEN)), v).alias(c))
     good = split.where((F.size("_fields") == F.col("expected")) & F.col("has_all"))
     return good.select("file_name", "line_no", *cols)
@@ -147,8 +140,8 @@ def parse_lines(lines: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> ParsedLine
 
     Line 1 of a file is its header.  Empty data lines are skipped.  A data line
     is accepted when its field count equals the header's, else it is
-    malformed.  Accepted values go to columns by the file's header names; a
-    double-quoted value loses its quotes; ``NA`` (quoted or not) and empty
+    malformed.  Accepted values go to columns by the file's header names; double
+    quotes are never part of a value; ``NA`` (quoted or not) and empty
     fields are null; other text is kept exactly.  Files whose header does not
     name every spec column are rejected: none of their lines is accepted.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def latest_model_path(spark: SparkSession, export: str) -> str:
-    """The chain saved last in an export folder, by its time stamp."""
+def latest_model_path(spark: SparkSession, export: str, name: str = "GLM") -> str:
+    """The chain ``<name>_<epoch seconds>`` saved last in an export folder."""
     path = spark._jvm.org.apache.hadoop.fs.Path(export)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
-    return max((str(f.getPath()) for f in found), key=lambda p: int(p.rpartition("_")[2]))
+    saved = {int(m[1]): str(f.getPath()) for f in found if (m := re.fullmatch(rf"{re.escape(name)}_(\d+)", f.getPath().getName()))}
+    if not saved:
+        raise FileNotFoundError(f"no {name} model in {export}")
+    return saved[max(saved)]

@@ -1,6 +1,10 @@
 """Parsing headered CSV lines: headers by name, quotes, BOM, carriage
 returns, empty and malformed lines."""
 
+import random
+
+from pyspark.sql import functions as F
+
 from table_checks import duck, same_rows
 from skylag.plans import ingest
 from skylag.sources import csv_lines
@@ -55,20 +59,34 @@ def test_parse_lines(spark):
                      "c.csv": (2, True, True, True), "d.csv": (2, False, False, False)}
 
 
-def test_fields_split_at_commas_outside_quotes(spark):
-    df = spark.createDataFrame([('a,"b,c",d',), ('"x"',), ("",)], "t string")
-    from pyspark.sql import functions as F
-    got = [r[0] for r in df.select(F.transform(csv_lines.split_fields(F.col("t")), csv_lines.unquote)).collect()]
-    assert got == [["a", "b,c", "d"], ["x"], [""]]
+def read_by_character(text):
+    """Fields of a line, read one character after the other."""
+    fields, quoted = [""], False
+    for c in text:
+        if c == '"':
+            quoted = not quoted
+        elif c == "," and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += c
+    return fields
+
+
+def test_fields_equal_those_read_by_character(spark):
+    rng = random.Random(8)
+    texts = ['a,"b,c",d', '"x"', "", '""K6M,1', 'a,"7', '"'] + ["".join(rng.choices('ab,,"', k=rng.randint(1, 15))) for _ in range(500)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", csv_lines.split_fields(F.col("t")).alias("fields")).collect()
+    assert {r.t: r.fields for r in rows} == {t: read_by_character(t) for t in texts}
 
 
-def test_a_line_with_an_unclosed_quote_is_malformed(spark):
-    fields = [_values()[c] for c in FLIGHT_COLUMNS]
-    fields[10] = '"K5'  # made up: the closing quote is missing
-    lines = spark.createDataFrame([("a.csv", 1, STD), ("a.csv", 2, ",".join(fields))], "file_name string, line_no bigint, line string")
+def test_an_unclosed_quote_runs_to_the_end_of_the_line(spark):
+    last, middle = [[_values()[c] for c in FLIGHT_COLUMNS] for _ in range(2)]
+    last[28], middle[10] = '"7', '"K5'  # made up: closing quotes are missing
+    lines = spark.createDataFrame([("a.csv", 1, STD), ("a.csv", 2, ",".join(last)), ("a.csv", 3, ",".join(middle))],
+                                  "file_name string, line_no bigint, line string")
     parsed = csv_lines.parse_lines(lines)
-    assert parsed.rows.count() == 0
-    assert [(r.line_no, r.expected) for r in parsed.malformed.collect()] == [(2, 29)]
+    assert [(r.line_no, r.LateAircraftDelay) for r in parsed.rows.collect()] == [(2, "7")]
+    assert [(r.line_no, r.n_fields, r.expected) for r in parsed.malformed.collect()] == [(3, 11, 29)]
 
 
 def test_a_file_read_by_several_tasks_keeps_its_line_numbers(spark, tmp_path):

@@ -222,3 +222,28 @@ def test_vocabulary_matches_sql(spark, mid_dir):
     FROM v WHERE value IS NOT NULL GROUP BY col, value"""
     got = sorted(map(tuple, modelling.string_index_vocabulary(spark, mid_dir).collect()))
     assert got == sorted(duck(mid_dir, sql))
+
+
+def test_training_can_fail_on_missing_features(spark, small_dir):
+    with pytest.raises(training.MissingFeatureError):
+        training.train_job(spark, small_dir, skip_missing=False)
+
+
+def test_split_by_a_rule_of_the_caller(spark, small_dir):
+    from skylag.sources.tables import read_ontime
+
+    number = F.crc32(F.coalesce(F.concat_ws("|", "Origin", "FlightNum"), F.lit("")).cast("binary"))
+    rows = training.split_flights(read_ontime(spark, small_dir), split=number).withColumn("number", number)
+    wrong = rows.where("is_test <> (number % 100 < 20) or fold <> floor(number / 100) % 5")
+    assert wrong.count() == 0 and rows.where("is_test").count() > 0
+
+
+def test_split_by_chance_keeps_every_flight(spark, small_dir):
+    from skylag.sources.tables import read_ontime
+
+    raw = read_ontime(spark, small_dir)
+    rows = training.split_flights(raw, split=training.BY_CHANCE)
+    n = rows.count()
+    assert n == training.split_flights(raw).count()
+    assert abs(rows.where("is_test").count() / n - 0.2) < 4 * (0.16 / n) ** 0.5
+    assert rows.where("not is_test").select("fold").distinct().count() == 5
