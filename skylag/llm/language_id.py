@@ -27,7 +27,8 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 100
 SAMPLE_MAX_CHARS = 20_000
 BUCKETS = 1 << 16
-# Words labelled together; a longer text is several chains.
+# Words per chain in training.  A text to label is one chain of any length; it is
+# worked on in blocks of so many words, which pass on what they know.
 CHAIN_WORDS = 64
 # Training chains are spliced from stretches of this many words of different
 # texts, so that switches of language occur in them.
@@ -79,19 +80,51 @@ class LanguageModel:
         np.cumsum(self.trigram_weights[x.trigrams], axis=0, out=sums[1:], dtype=np.float64)
         return sums[x.ends] - sums[x.starts] + self.word_weights[x.words]
 
-    def posteriors(self, emissions: np.ndarray, chain: np.ndarray, place: np.ndarray):
-        """Forward-backward over all chains at once: each word's probabilities,
-        and the expected transitions summed over all chains."""
-        k = len(self.languages)
+    def _potentials(self, emissions: np.ndarray, chain: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(weight of each label, whether there is a word) by place and chain."""
         shape = (place.max(initial=-1) + 1, chain.max(initial=-1) + 1)
-        potential = np.ones((*shape, k))
+        potential = np.ones((*shape, len(self.languages)))
         potential[place, chain] = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         inside = np.zeros(shape, bool)
         inside[place, chain] = True
+        return potential, inside
+
+    def word_labels(self, emissions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each word's probabilities, given its whole text.  Every block of words is
+        first summed up as a matrix; these matrices carry what lies before and
+        behind to each block, however long the text is."""
+        block, place = chains(rows)
+        potential, inside = self._potentials(emissions, block, place)
         step = np.exp(self.transitions)
-        forward, backward = np.empty_like(potential), np.ones_like(potential)
+        through = np.eye(len(self.languages)) * potential[0][:, None, :]
+        for t in range(1, len(potential)):
+            ahead = (through @ step) * potential[t][:, None, :]
+            through = np.where(inside[t][:, None, None], ahead / ahead.sum(axis=(1, 2), keepdims=True), through)
+        text = rows[place == 0]
+        first = np.searchsorted(text, text)
+        number = np.arange(len(text)) - first
+        before, behind = np.ones((2, len(text), len(self.languages)))
+        by_number = [np.flatnonzero(number == j) for j in range(1, number.max() + 1)]
+        for b in by_number:
+            known = np.einsum("bi,bij->bj", before[b - 1], through[b - 1]) @ step
+            before[b] = known / known.sum(axis=1, keepdims=True)
+        for b in reversed(by_number):
+            known = np.einsum("bij,bj->bi", through[b], behind[b]) @ step.T
+            behind[b - 1] = known / known.sum(axis=1, keepdims=True)
+        return self.posteriors(emissions, block, place, before, behind)[0]
+
+    def posteriors(self, emissions: np.ndarray, chain: np.ndarray, place: np.ndarray,
+                   before: np.ndarray | float = 1.0, behind: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """Forward-backward over all chains at once: each word's probabilities,
+        and the expected transitions summed over all chains.  ``before`` and
+        ``behind`` say what is known of each chain from outside."""
+        k = len(self.languages)
+        potential, inside = self._potentials(emissions, chain, place)
+        shape = inside.shape
+        step = np.exp(self.transitions)
+        forward, backward = np.empty_like(potential), np.ones_like(potential) * behind
         for t in range(shape[0]):
-            forward[t] = potential[t] if t == 0 else (forward[t - 1] @ step) * potential[t]
+            forward[t] = (before if t == 0 else forward[t - 1] @ step) * potential[t]
             forward[t] /= forward[t].sum(axis=1, keepdims=True)
         expected = np.zeros((k, k))
         for t in range(shape[0] - 2, -1, -1):
@@ -99,7 +132,7 @@ class LanguageModel:
             both = forward[t][:, :, None] * step * ahead[:, None, :]
             expected += (both / both.sum(axis=(1, 2), keepdims=True))[inside[t + 1]].sum(axis=0)
             back = ahead @ step.T
-            backward[t] = np.where(inside[t + 1][:, None], back / back.sum(axis=1, keepdims=True), 1.0)
+            backward[t] = np.where(inside[t + 1][:, None], back / back.sum(axis=1, keepdims=True), behind)
         found = (forward * backward)[place, chain]
         return found / found.sum(axis=1, keepdims=True), expected
 
@@ -165,7 +198,7 @@ def classify(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndar
         x = word_features(data, offsets)
         share = np.zeros((n, max(1, len(model.languages))))
         if len(x.starts) and model.languages:
-            found, _ = model.posteriors(model.emissions(x), *chains(x.rows))
+            found = model.word_labels(model.emissions(x), x.rows)
             for j in range(found.shape[1]):
                 share[:, j] = np.bincount(x.rows, found[:, j], n)
         words = share.sum(axis=1)
@@ -202,6 +235,40 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
 
 
+def text_stretches(model: LanguageModel, column: pa.Array) -> list[list[tuple[int, int, str, int]]]:
+    """``(start, end, language, words)`` of the stretches of each text whose words
+    have the same language, in code points."""
+    found: list[list[tuple[int, int, str, int]]] = []
+    for _, data, offsets in text_slices(column):
+        of_slice: list[list[tuple[int, int, str, int]]] = [[] for _ in offsets[1:]]
+        x = word_features(data, offsets)
+        if len(x.starts) and model.languages:
+            label = model.word_labels(model.emissions(x), x.rows).argmax(axis=1)
+            points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            new = np.flatnonzero(np.append(True, (label[1:] != label[:-1]) | (x.rows[1:] != x.rows[:-1])))
+            for a, b in zip(new.tolist(), [*new[1:].tolist(), len(label)]):
+                origin = points[offsets[x.rows[a]]]
+                of_slice[x.rows[a]].append((int(points[x.starts[a]] - origin), int(points[x.ends[b - 1]] - origin), model.languages[label[a]], b - a))
+        found += of_slice
+    return found
+
+
+def language_stretches(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id`` and ``stretches``, an array of ``(start, end, language, words)``,
+    per row of ``docs`` (``doc_id, text``): where a text switches its language.
+    Places are those of the text in lower case.  Text without letters has none."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.string()), ("words", pa.int64())])
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [[dict(zip(("start", "end", "language", "words"), s)) for s in text] for text in text_stretches(shared.value, batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.list_(kind))], ["doc_id", "stretches"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        label, "doc_id long, stretches array<struct<start:long,end:long,language:string,words:long>>")
+
+
 def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     """Rows of ``docs``, all columns, whose text has a language with at least
     ``min_score`` of its words."""

@@ -9,54 +9,22 @@ their length.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skylag.llm.byte_bpe import default_vocabulary, token_ids
 from skylag.llm.storage import read_documents, stored
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
 # Pieces of one length are ranked in this many independent groups.
 RANK_BLOCKS = 512
 
-# How byte-level BPE vocabularies of this family cut text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def _encoding(vocabulary: str):
-    import tiktoken
-
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-@lru_cache(maxsize=2)
-def _whitespace_safe(vocabulary: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
-    tokenizer.encode_special_tokens = True  # control strings in a text stay text
-    return tokenizer
-
-
-def token_ids(text: str, vocabulary: str) -> np.ndarray:
-    """Ids of ``text``, whatever control strings it holds."""
-    try:
-        return _encoding(vocabulary).encode_to_numpy(text)
-    except ValueError:  # its pattern gives up on runs of over a million spaces
-        return np.array(_whitespace_safe(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
-
 
 def piece_bounds(n_ids: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: whole sequences, after a first
@@ -70,7 +38,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     """One row per piece: ``doc_id, piece, start, length, ids_crc32`` and, on
     request, the piece's ``ids``.  A document is its token ids and a closing
     separator; null text is empty, so every row yields at least one piece.
-    Strings that look like control tokens are ordinary text."""
+    A control string of the vocabulary in a text is its one id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +122,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     of at most ``capacity`` tokens.  ``vocabulary`` is a rank file, by default
     the one in the folder that TOKENIZER_DIR names.  An empty table gives an
     empty result."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    vocabulary = vocabulary or default_vocabulary()
     return pack_pieces(stored(tokenize_pieces(docs, vocabulary, capacity, with_ids), "pieces"), capacity)
 
 

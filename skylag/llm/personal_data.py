@@ -10,7 +10,7 @@ a trusted pattern introduces it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.spans import span_summary
@@ -25,7 +25,6 @@ MIN_KNOWN_VALUES = 5
 MIN_CONFIDENCE = 0.8
 # A value found by context alone has at least so many digits.
 MIN_DIGITS = 5
-CONTEXT_CHARS = 60
 
 # A run of characters is entered only at its first one (or where the last match
 # ended), so long runs without a match take linear time.
@@ -35,26 +34,11 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 _VALUE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` as ``(before, value, start, end)``; ``before`` is
-    the end of the text before it, earlier matches included."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda value, gap: F.struct(
-        value.alias("value"), F.char_length(gap).cast("long").alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("between")))
-    nothing = F.array().cast("array<struct<before:string,value:string,start:bigint,end:bigint>>")
-
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.char_length(pair["value"])
-        before = F.right(F.concat(done["tail"], pair["between"]), F.lit(CONTEXT_CHARS))
-        tail = F.right(F.concat(done["tail"], pair["between"], F.right(pair["value"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
-        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(done["found"], F.struct(
-            before.alias("before"), pair["value"].alias("value"), start.alias("start"), end.alias("end"))).alias("found"))
-
-    return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), nothing.alias("found")), place, lambda done: done["found"])
+# The last whole words of a text; a word that it ends in is none of them.
+_TWO_WORDS = r"(\s\S++\s++\S++\s++)\S*+\z"
+_LAST_WORDS = r"(?<!\S)((?:\S++\s++){1,2}+)\S*+\z"
+_CLOSING = r"""(?<![.,;:!?)\]"'])[.,;:!?)\]"']++\z"""
+_OTHER = "other"
 
 
 def _digits(value: Column) -> Column:
@@ -69,43 +53,51 @@ def _passes_luhn(value: Column) -> Column:
     return F.aggregate(weighed, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def _base_spans(text: Column) -> Column:
-    """Entities of known formats as ``(kind, start, end, before, value)``."""
-    kinds = {
-        "email": (text.contains("@"), _EMAIL, lambda v: F.lit(True)),
-        "ip": (text.rlike(r"[0-9]\.[0-9]"), _IP, lambda v: v.rlike(_OCTETS)),
-        "card": (text.rlike("[0-9]"), _CARD, lambda v: F.length(_digits(v)).between(14, 19) & _passes_luhn(v)),
-        "phone": (text.contains("+"), _PHONE, lambda v: F.length(_digits(v)).between(10, 15)),
-    }
-    nothing = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,before:string,value:string>>")
-
-    def of(kind: str) -> Column:
-        possible, pattern, holds = kinds[kind]
-        found = F.filter(_matches(text, pattern), lambda m: holds(m["value"]))
-        return F.when(possible, F.transform(found, lambda m: F.struct(
-            F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
-            m["before"].alias("before"), m["value"].alias("value")))).otherwise(nothing)
-
-    return F.concat(*map(of, BASE_KINDS))
-
-
-def _introduced_values(rows: DataFrame) -> DataFrame:
+def _found(text: Column, kind: str, pattern: str, possible: Column) -> Column:
+    """Matches of ``pattern`` in order, each with the length of the text since the
+    last one and with that text, or its last words if it has two."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.split(text, pattern, -1)
+    nothing = F.array().cast("array<struct<kind:string,value:string,gap:int,between:string>>")
+    return F.when(possible, F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda value, gap: F.struct(
+        F.lit(kind).alias("kind"), value.alias("value"), F.char_length(gap).alias("gap"),
+        F.coalesce(F.nullif(F.regexp_extract(gap, _TWO_WORDS, 1), F.lit("")), gap).alias("between")))).otherwise(nothing)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Entities of known formats and other values with digits: ``row, kind, start,
+    end, before, value``.  ``before`` holds the two whole words before the value;
+    they are looked for back to the last match but two.
+    """
+    order = Window.partitionBy("row", "kind").orderBy("pos")
+    end = F.sum(F.col("gap") + F.char_length("value").cast("long")).over(order)
+    back = [F.lag(c, n).over(order) for n in (2, 1) for c in ("between", "value")]
+    one = rows.select("row", F.posexplode("matches").alias("pos", "m")).select("row", "pos", "m.*")
+    placed = one.select("row", "kind", (end - F.char_length("value")).alias("start"), end.alias("end"),
+                        F.regexp_extract(F.concat_ws("", *back, "between"), _LAST_WORDS, 1).alias("before"), "value")
+    n_digits = F.length(_digits(F.col("value")))
+    holds = {"ip": F.col("value").rlike(_OCTETS), "card": n_digits.between(14, 19) & _passes_luhn(F.col("value")), "phone": n_digits.between(10, 15)}
+    return placed.where(F.coalesce(*[F.when(F.col("kind") == kind, rule) for kind, rule in holds.items()], F.lit(True)))
+
+
+def _introduced_values(placed: DataFrame) -> DataFrame:
     """Entities of known formats, and other values with digits, with the word
-    and the two words before each as its patterns: ``doc_id, start, end, value,
+    and the two words before each as its patterns: ``row, start, end, value,
     pattern, known``."""
-
-    def listed(items: Column, known: bool) -> Column:
-        return F.transform(items, lambda v: F.struct(
-            v["before"].alias("before"), v["value"].alias("value"), v["start"].alias("start"), F.lit(known).alias("known")))
-
-    others = F.filter("values", lambda v: ~F.exists("entities", lambda s: (s["start"] < v["end"]) & (s["end"] > v["start"])))
-    one = rows.select("doc_id", F.explode(F.concat(listed(F.col("entities"), True), listed(others, False))).alias("v"))
-    # An entity can start inside a word, as after a bracket; that word is no context.
-    patterns = F.array(*(F.regexp_replace(F.regexp_extract(F.lower("v.before"), words + r"\s+\S*$", 1), r"\s+", " ")
-                         for words in (r"(\S+)", r"(\S+\s+\S+)")))
-    value = F.when(F.col("v.known"), F.col("v.value")).otherwise(F.regexp_replace("v.value", r"[.,;:!?)\]\"']+$", ""))
-    return one.select("doc_id", F.col("v.start").alias("start"), (F.col("v.start") + F.char_length(value)).alias("end"),
-                      value.alias("value"), F.explode(patterns).alias("pattern"), F.col("v.known").alias("known")).where("pattern <> ''")
+    one = placed.withColumn("known", F.col("kind") != _OTHER)
+    # A value that an entity overlaps is no other value.  In order of their starts,
+    # only the furthest end before it and the next start behind it matter.
+    order = Window.partitionBy("row").orderBy("start")
+    earlier = F.max(F.when(F.col("known"), F.col("end"))).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    backwards = Window.partitionBy("row").orderBy(F.desc("start"))
+    later = F.min(F.when(F.col("known"), F.col("start"))).over(backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    free = one.withColumns({"earlier": earlier, "later": later}).where(
+        "known or (coalesce(earlier <= start, true) and coalesce(later >= end, true))")
+    patterns = F.array(*(F.regexp_replace(F.regexp_extract(F.lower("before"), rf"(?<!\S)({words})\s++\z", 1), r"\s+", " ")
+                         for words in (r"\S++", r"\S++\s++\S++")))
+    value = F.when(F.col("known"), F.col("value")).otherwise(F.regexp_replace("value", _CLOSING, ""))
+    return free.select("row", "start", (F.col("start") + F.char_length(value)).alias("end"),
+                       value.alias("value"), F.explode(patterns).alias("pattern"), "known").where("pattern <> ''")
 
 
 def identifiers_by_context(introduced: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -122,22 +114,26 @@ def identifiers_by_context(introduced: DataFrame, rounds: int = ROUNDS) -> DataF
         scored = stored(edges.join(values, "value", "left").select(
             "pattern", "value", "seed", F.greatest("seed", F.coalesce("passed", F.lit(0.0))).alias("score")), "patterns")
     found = scored.where(F.col("score") >= MIN_CONFIDENCE).select("pattern", "value")
-    return introduced.where("not known").join(found, ["pattern", "value"], "left_semi").select("doc_id", "start", "end")
+    return introduced.where("not known").join(found, ["pattern", "value"], "left_semi").select("row", "start", "end")
 
 
 def personal_data_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found``, an array of ``(kind, start, end)`` in code
     points, per row of ``docs`` (``doc_id, text``); null text has no spans.  Rows
-    without doc_id get the spans of known formats only."""
+    that share a doc_id, or have none, are each searched for themselves."""
     text = F.coalesce("text", F.lit(""))
-    nothing = F.array().cast("array<struct<before:string,value:string,start:bigint,end:bigint>>")
-    values = F.when(text.rlike("[0-9]"), _matches(text, _VALUE)).otherwise(nothing)
-    rows = stored(docs.select(F.col("doc_id").cast("long"), _base_spans(text).alias("entities"), values.alias("values")), "entities")
-    more = (identifiers_by_context(_introduced_values(rows)).groupBy("doc_id")
-            .agg(F.collect_set(F.struct(F.lit(CONTEXT_KIND).alias("kind"), "start", "end")).alias("more")))
+    matches = F.concat(
+        _found(text, "email", _EMAIL, text.contains("@")), _found(text, "ip", _IP, text.rlike(r"[0-9]\.[0-9]")),
+        _found(text, "card", _CARD, text.rlike("[0-9]")), _found(text, "phone", _PHONE, text.contains("+")),
+        _found(text, _OTHER, _VALUE, text.rlike("[0-9]")))
+    # Row numbers are written with the rows, so they hold for all later steps.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), matches.alias("matches")), "matches")
+    placed = stored(_placed(rows), "entities")
+    spans = placed.where(F.col("kind") != _OTHER).select("row", "kind", "start", "end").unionByName(
+        identifiers_by_context(_introduced_values(placed)).distinct().withColumn("kind", F.lit(CONTEXT_KIND)))
+    found = spans.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    found = F.transform("entities", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return rows.join(more, "doc_id", "left").select("doc_id", F.concat(found, F.coalesce("more", none)).alias("found"))
+    return rows.select("row", "doc_id").join(found, "row", "left").select("doc_id", F.coalesce("found", none).alias("found"))
 
 
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

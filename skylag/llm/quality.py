@@ -12,6 +12,7 @@ of its language have.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,11 @@ from skylag.llm.storage import read_documents, stored
 from skylag.llm.text_arrays import text_slices
 from skylag.sources.tables import read_table
 
-ORDER = 4  # four characters of 16 bits fill one 64-bit key
+ORDER = 4  # four units of 16 bits fill one 64-bit key; characters above U+FFFF are two units
 # A language's threshold is the perplexity that this share of its trusted
-# documents stay within, and a tenth more for what few documents don't show.
-KEPT_SHARE = 0.99
-ALLOWANCE = 1.1
+# documents stay within.  The quantile comes from the mean and the spread of their
+# logarithms, so a language with few trusted documents has a steady one too.
+KEPT_SHARE = 0.995
 # One in so many trusted documents sets thresholds rather than counts: a model
 # finds the texts it has counted too easy.
 HELD_OUT = 5
@@ -41,8 +42,8 @@ _UNKNOWN_LANGUAGE = ""
 def packed_ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, n-gram) of every character and the end of each text."""
     n = len(offsets) - 1
-    codes = np.minimum(np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32), 0xFFFF)
-    ends = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-16-le"), np.uint16)
+    ends = np.concatenate([[0], np.cumsum(((data & 0xC0) != 0x80).astype(np.int64) + (data >= 0xF0))])[offsets]
     lengths = np.diff(ends)
     row = np.repeat(np.arange(n), lengths)
     padded = np.full(len(codes) + ORDER * n, _START, np.uint64)
@@ -145,7 +146,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def quality_filter(docs: DataFrame, trusted_ids: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, kept`` per document.
+    """``doc_id, lang, perplexity, threshold, kept`` per doc_id; rows without one
+    can't be told apart and are scored and listed as one document.
 
     ``trusted_ids`` (``doc_id``) names the documents to learn from.  Each
     language's threshold comes from trusted documents that the model hasn't
@@ -157,12 +159,13 @@ def quality_filter(docs: DataFrame, trusted_ids: DataFrame, kept_share: float =
     # The names of trusted documents grow with the corpus, so both are shuffled.
     trusted = docs.select("doc_id", "text").join(trusted_ids.where(~held_out).hint("merge"), "doc_id", "left_semi")
     languages = docs.groupBy("doc_id").agg(F.coalesce(F.min("lang"), F.lit(_UNKNOWN_LANGUAGE)).alias("lang"))
-    scores = stored(perplexities(docs, trusted).join(languages, "doc_id"), "perplexities")
+    scores = stored(perplexities(docs, trusted).withColumnRenamed("doc_id", "scored_id").join(languages, F.expr("scored_id <=> doc_id")).drop("scored_id"), "perplexities")
     known = scores.join(trusted_ids.where(held_out), "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", F.lit(kept_share), F.lit(10_000))
+    log = F.log("perplexity")
+    limit = F.exp(F.avg(log) + NormalDist().inv_cdf(kept_share) * F.stddev(log))
     overall = known.agg(limit).first()[0]
     by_language = known.groupBy("lang").agg(limit.alias("own"))
-    threshold = F.coalesce("own", F.lit(overall).cast("double")) * ALLOWANCE
+    threshold = F.coalesce("own", F.lit(overall).cast("double"))
     return scores.join(by_language, "lang", "left").select(
         "doc_id", F.nullif("lang", F.lit(_UNKNOWN_LANGUAGE)).alias("lang"), "perplexity", threshold.alias("threshold"),
         F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -23,7 +24,6 @@ from skylag.llm.storage import read_documents
 BASE_KINDS = ["assign", "access", "hex"]
 GUESSED_KIND = "credential"
 MIN_GUESSES_LOG10 = 10.0
-BLOCK_CHARS = 100_000
 
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -56,26 +56,21 @@ def _character_cost(c: str) -> float:
 
 def guesses_log10(value: str) -> float:
     """Log10 of the guesses that ``value`` withstands: the cheapest cut into
-    words, dates, repeats, keyboard walks and brute-force characters.  Very long
-    values are cut at every BLOCK_CHARS as well, which bounds memory."""
-    return sum(_block_guesses(value[i:i + BLOCK_CHARS]) for i in range(0, len(value), BLOCK_CHARS))
-
-
-def _block_guesses(value: str) -> float:
+    words, dates, repeats, keyboard walks and brute-force characters."""
     n = len(value)
     plain = value.lower() if value.isascii() else value
     spelled = plain.translate(_LEET)
     dates = {}
     for m in _DATE.finditer(value):
         dates[m.start()] = m.end()
-    walks, runs = [1] * n, {p: [0] * (n + 1) for p in (1, 2, 3, 4)}
+    walks, runs = array("l", [1]) * n, {p: array("l", [0]) * (n + 1) for p in (1, 2, 3, 4)}
     for i in range(n - 2, -1, -1):
         if (plain[i], plain[i + 1]) in _NEXT:
             walks[i] = walks[i + 1] + 1
         for p, run in runs.items():
             if i + p < n and value[i] == value[i + p]:
                 run[i] = run[i + 1] + 1
-    best = [0.0] + [math.inf] * n
+    best = array("d", [0.0]) + array("d", [math.inf]) * n
     for i in range(n):
         here = best[i]
 

@@ -4,7 +4,8 @@ import zlib
 
 import pytest
 
-from skylag.llm.packing import VOCABULARY, best_fit_plan, pack_documents, piece_bounds, token_ids
+from skylag.llm.byte_bpe import default_vocabulary, token_ids
+from skylag.llm.packing import best_fit_plan, pack_documents, piece_bounds
 
 
 def best_fit_decreasing(lengths, capacity):
@@ -50,7 +51,6 @@ def reference_ids(texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -58,13 +58,13 @@ def test_token_ids_equal_those_of_the_tokenizer_file():
     rng = random.Random(2)
     letters = "ab Zé\n\t'sßñ12٣漢字🙂  <|endoftext|>"
     texts = ["".join(rng.choices(letters, k=50)) for _ in range(500)] + ["", "<|endoftext|>", "a" * 50_000, " " * 1_500_000 + "x"]
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    assert [token_ids(t, vocabulary).tolist() for t in texts] == reference_ids(texts)
+    texts += ["end <|endoftext|> start", "a  <|endoftext|>\n"]
+    assert [token_ids(t, default_vocabulary()).tolist() for t in texts] == reference_ids(texts)
 
 
 def test_packed_documents_can_be_put_together_again(documents):
     rng = random.Random(4)
-    texts = [None, "", "one", "one"] + [" ".join(rng.choices(["stone", "Ähre", "x1", "\n"], k=rng.choice([1, 30, 700]))) for _ in range(60)]
+    texts = [None, "", "one", "one <|endoftext|>"] + [" ".join(rng.choices(["stone", "Ähre", "x1", "\n"], k=rng.choice([1, 30, 700]))) for _ in range(60)]
     rows = pack_documents(documents(texts), capacity=256, with_ids=True).collect()
     found, sequences = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):

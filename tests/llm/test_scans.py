@@ -65,12 +65,19 @@ def test_secret_formats_match_a_plain_search(documents):
 
 
 def test_personal_data_formats_match_a_plain_search(documents):
-    texts = made_up_texts() + ["1" * 200_000, "a" * 200_000, "a@" + "b." * 20_000 + "c", "+1" + "-" * 100_000]
+    texts = made_up_texts()
     rows = personal_data_spans(documents(texts)).select("doc_id", *span_summary(F.col("found"), personal_data.BASE_KINDS, [personal_data.CONTEXT_KIND])).collect()
     assert len(rows) == len(texts)
     check_summary(rows, texts, plain_personal_data, personal_data.BASE_KINDS, personal_data.CONTEXT_KIND)
 
 
+def test_very_long_texts_are_searched_whole(documents):
+    texts = ["1" * 200_000, "a" * 200_000, "a@" + "b." * 20_000 + "c", "+1" + "-" * 100_000, " ".join(["10.0.0.1,"] * 50_000)]
+    found = {r.doc_id: r.found for r in personal_data_spans(documents(texts)).collect()}
+    assert [len(found[i]) for i in range(5)] == [0, 0, 1, 0, 50_000]
+    assert tuple(found[2][0]) == ("email", 0, len(texts[2])) and max(s.end for s in found[4]) == len(texts[4]) - 1
+
+
 @pytest.mark.parametrize("weak, strong", [
     ("changeme", "xq7vplaz"), ("password123", "pzxkvqw8r31"), ("20240131", "73905218"), ("aaaaaaaaaaaa", "ahwkqpzmvytr"),
     ("qwertyuiop", "qtwpeoriuy"), ("abcabcabc", "abcqzxhkw"), ("p4ssw0rd", "p9xsq7rz"),
@@ -147,3 +154,10 @@ def test_long_values_and_many_credentials():
     text = "token=abcdef pwd=xK9qLw2ZpR7v " * 3000
     kinds = [kind for kind, *_ in find_secrets(text)]
     assert kinds.count("assign") == kinds.count(secrets.GUESSED_KIND) == 3000
+
+
+def test_rows_that_share_a_doc_id_keep_their_own_spans(documents):
+    known = [f"record holder mail user{i}@mail.example" for i in range(12)]  # made-up addresses
+    texts = known + ["record holder mail X1234567 and more", "short", " ".join(f"{i}," for i in range(3000))]
+    found = personal_data_spans(documents(texts, ids=[*range(12), 20, 20, 20])).where("doc_id = 20").collect()
+    assert sorted([(s.kind, s.start, s.end) for s in r.found] for r in found) == [[], [], [("identifier", 19, 27)]]

@@ -217,3 +217,35 @@ def test_leaks_are_found_in_any_order(spark, documents):
     assert found == {(0, 0): (1.0, 1), (1, 1): (1.0, 2), (7, 2): (1.0, 1)}
     assert benchmark_leaks(documents(texts), benchmark.limit(0)).count() == 0
     assert benchmark_leaks(documents(texts).limit(0), benchmark).count() == 0
+
+
+def test_labels_of_a_text_depend_on_all_of_it():
+    rng = np.random.default_rng(3)
+    model = LanguageModel(["a", "b", "c"], None, None, rng.normal(size=(3, 3)) * 3)
+    rows = np.repeat([0, 2, 3], [300, 1, 65])
+    emissions = rng.normal(size=(len(rows), 3)) / 2
+    found = model.word_labels(emissions, rows)
+    for text in (0, 2, 3):  # one word after the other
+        weights, step = np.exp(emissions[rows == text]), np.exp(model.transitions)
+        forward, backward = [weights[0]], [np.ones(3)]
+        for w in weights[1:]:
+            forward.append((forward[-1] / forward[-1].sum()) @ step * w)
+        for w in weights[:0:-1]:
+            backward.append(step @ (w * backward[-1] / backward[-1].sum()))
+        both = np.array(forward) * np.array(backward[::-1])
+        np.testing.assert_allclose(found[rows == text], both / both.sum(axis=1, keepdims=True), rtol=1e-9)
+
+
+def test_stretches_show_where_the_language_switches(documents):
+    rng = random.Random(9)
+    english, german = made_up_prose("en", rng), made_up_prose("de", rng)
+    rows = language_id.language_stretches(documents([f"{english}. {german}", None, "123"]), language_model()).collect()
+    found = {r.doc_id: [(s.language, s.words) for s in r.stretches] for r in rows}
+    assert [language for language, _ in found[0]] == ["en", "de"] and all(abs(words - 40) <= 1 for _, words in found[0])
+    assert found[1] == found[2] == []
+
+
+def test_characters_above_the_basic_plane_differ():
+    data = np.frombuffer("😀😁".encode(), np.uint8)
+    rows, grams = quality.packed_ngrams(data, np.array([0, 4, 8]))
+    assert set(grams[rows == 0]) != set(grams[rows == 1]) and len(grams) == 6
