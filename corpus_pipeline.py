@@ -3,12 +3,15 @@
 Each stage takes the documents that the one before has kept, written as
 Parquet, and decides about all of them.  All but the last return documents
 with their columns unchanged.  A doc_id can come with several texts; each is
-decided about by itself.
+decided about by itself.  A row without doc_id is treated like the others, and
+goes if it equals one of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.decontamination import benchmark_leaks
@@ -28,37 +31,61 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return in_known_language(docs, train_on_sample(docs), MIN_LANGUAGE_SHARE)
 
 
-def with_row_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_id``, which tells texts of one doc_id apart; null
-    without doc_id."""
-    return docs.withColumn("row_id", F.expr("if(doc_id is null, null, xxhash64(doc_id, text))"))
+# Rows without doc_id are numbered from here on, behind all others.
+_NAMELESS = 1 << 62
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has it."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
+def _document_number() -> Column:
+    """The doc_id; a row without one is numbered by its text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit(_NAMELESS - 1)) + _NAMELESS)
+
+
+def _with_numbers(docs: DataFrame, document: str, row: str) -> DataFrame:
+    """``docs`` with the number of each document and that of each row.  They are the
+    same, but for a doc_id that comes with several texts: these get hashes below zero."""
+    rows = docs.withColumn(document, _document_number())
+    several = stored(rows.groupBy(document).count().where("count > 1").select(document, F.lit(True).alias(row)), "repeated_ids")
+    own = F.xxhash64(document, "text").bitwiseOR(F.lit(-1 << 63))
+    return rows.join(several, document, "left").withColumn(row, F.when(F.col(row), own).otherwise(F.col(document)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of equal texts, and one of rows that are repeated."""
-    copies = exact_duplicates(docs).where("not kept").select("doc_id", "text_sha256")
-    single = (docs.groupBy("doc_id", F.sha2(compared_bytes("text"), 256).alias("text_sha256"))
-              .agg(F.min(F.struct(*docs.columns)).alias("row")))
-    return single.join(copies, ["doc_id", "text_sha256"], "left_anti").select("row.*")
+    document, digest = _free_name(docs, "document"), _free_name(docs, "digest")
+    copies = (exact_duplicates(docs.select(_document_number().alias("doc_id"), "text")).where("not kept")
+              .select(F.col("doc_id").alias(document), F.col("text_sha256").alias(digest)))
+    rows = docs.withColumns({document: _document_number(), digest: F.sha2(compared_bytes("text"), 256)})
+    # Rows that repeat a doc_id and its text can differ in other columns; maps have no order.
+    order = [F.xxhash64("text"), *[c for c, kind in docs.dtypes if c != "text" and not re.search("map<|variant", kind)]]
+    single = rows.groupBy(document, digest).agg(F.min_by(F.struct(*docs.columns), F.struct(*order)).alias("row"))
+    return single.join(copies, [document, digest], "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near copies: that with the smallest doc_id."""
-    rows = with_row_id(docs)
-    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    members = stored(found.select(F.col("doc_id").alias("row_id"), "component_id")
-                     .join(rows.select("row_id", "doc_id"), "row_id"), "near_copies")
-    kept = (members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first"), F.count(F.lit(1)).alias("size"))
-            .where("size > 1").select("component_id", F.col("first.row_id").alias("kept_id")))
-    copies = members.join(kept, "component_id").where("row_id <> kept_id").select("row_id")
-    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
+    document, row = _free_name(docs, "document"), _free_name(docs, "row")
+    rows = _with_numbers(docs, document, row)
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    members = stored(found.join(rows.select(row, document), row), "near_copies")
+    kept = (members.groupBy("component_id").agg(F.min(F.struct(document, row)).alias("first"), F.count(F.lit(1)).alias("size"))
+            .where("size > 1").select("component_id", F.col(f"first.{row}").alias("kept_row")))
+    copies = members.join(kept, "component_id").where(F.col(row) != F.col("kept_row")).select(row)
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    rows = with_row_id(docs)
-    leaks = benchmark_leaks(rows.select(F.col("row_id").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
+    document, row = _free_name(docs, "document"), _free_name(docs, "row")
+    rows = _with_numbers(docs, document, row)
+    leaks = benchmark_leaks(rows.select(F.col(row).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
