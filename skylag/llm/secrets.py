@@ -14,12 +14,14 @@ from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.spans import span_summary
 from skylag.llm.storage import read_documents
+from skylag.llm.text_arrays import SpanHasher, find_words, text_slices
 
 BASE_KINDS = ["assign", "access", "hex"]
 GUESSED_KIND = "credential"
@@ -33,6 +35,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(r"""(?ai)(?<![a-z0-9])(?:pwd|pass|passphrase|password|passwd|credentials?|auth|bearer|private_?key|access_?key|client_?secret|secret|token|api_?key)["']?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*(?:"((?:\\[!-~]|[!#-\[\]-~¡-ɏ]){6,})"|'((?:\\[!-~]|[!-&(-\[\]-~¡-ɏ]){6,})'|`((?:\\[!-~]|[!-\[\]-_a-~¡-ɏ]){6,})`|(?!"[^"\s]{0,5}"|'[^'\s]{0,5}'|`[^`\s]{0,5}`)["'`]?([!-~¡-ɏ]{6,}))""")
 # What can follow a value without quotes and not belong to it.
 _CLOSING = "\"'`.,;:!?)]}>"
+_URL = re.compile(r"(?ai)[a-z][a-z0-9+.-]*://(?![^/@]*@)")  # one that names no user
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
 
 # Words that passwords and placeholders are made of, most usual first.
@@ -43,18 +46,46 @@ WORDS = (
     "system guest demo temp love sunshine princess football baseball summer winter spring autumn shadow "
     "michael jordan super star hunter batman trust iloveyou money freedom whatever computer internet"
 ).split()
-_RANKS = {word: rank for rank, word in enumerate(WORDS, 2)}
-_LONGEST = max(map(len, WORDS))
+# Words of the corpus that count as guessable beside these: the most frequent ones.
+COMMON_WORDS = 20_000
+_LONGEST = 20
 _LEET = str.maketrans("4@3106$57", "aaeiogsst")
 _ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {(a, b) for row in _ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
 
 
+def word_ranks(common: list[str] = ()) -> dict[str, int]:
+    """Guesses by which each word is found: WORDS first, then ``common``, most
+    frequent first."""
+    ranks: dict[str, int] = {}
+    for word in (*WORDS, *common):
+        ranks.setdefault(word, len(ranks) + 2)
+    return ranks
+
+
+def common_words(docs: DataFrame, size: int = COMMON_WORDS) -> list[str]:
+    """The ``size`` most frequent words of all texts, of 3 to 20 letters a-z."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch["text"]):
+                starts, ends, _ = find_words(data, offsets)
+                fits = (ends - starts >= 3) & (ends - starts <= _LONGEST)
+                starts, ends = starts[fits], ends[fits]
+                _, first, n = np.unique(SpanHasher(data).hashes(starts, ends), return_index=True, return_counts=True)
+                whole = data.tobytes()
+                words = [whole[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n)], ["word", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word string, n long").where(F.col("word").rlike(r"^[a-z]+\z")).groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+
+
 def _character_cost(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33)
 
 
-def guesses_log10(value: str) -> float:
+def guesses_log10(value: str, ranks: dict[str, int] = word_ranks()) -> float:
     """Log10 of the guesses that ``value`` withstands: the cheapest cut into
     words, dates, repeats, keyboard walks and brute-force characters."""
     n = len(value)
@@ -80,7 +111,7 @@ def guesses_log10(value: str) -> float:
 
         reach(i + 1, _character_cost(value[i]))
         for end in range(i + 3, min(n, i + _LONGEST) + 1):
-            rank = _RANKS.get(plain[i:end]) or 4 * _RANKS.get(spelled[i:end], 0)
+            rank = ranks.get(plain[i:end]) or 4 * ranks.get(spelled[i:end], 0)
             if rank:
                 reach(end, math.log10(rank if value[i:end].islower() else 2 * rank))
         if i in dates:
@@ -95,24 +126,24 @@ def guesses_log10(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> list[tuple[str, int, int, float | None]]:
+def find_secrets(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10, ranks: dict[str, int] = word_ranks()) -> list[tuple[str, int, int, float | None]]:
     """Spans ``(kind, start, end, guesses)`` in code points; ``guesses`` is the
     log10 strength of a credential's value.  Base formats are always reported;
     a further credential, or one that goes on behind its base format, only if it
-    withstands enough guesses."""
+    withstands enough guesses.  Web addresses are no credentials."""
     found = []
     if ":" in text or "=" in text:
         for m in _ASSIGN.finditer(text):
             if m.end(2) - m.start(2) >= 6:
-                found.append(("assign", *m.span(), guesses_log10(m[2])))
+                found.append(("assign", *m.span(), guesses_log10(m[2], ranks)))
         starts, ends = [a for _, a, _, _ in found], [b for _, _, b, _ in found]
         for m in _CONTEXT.finditer(text):
             value = m[m.lastindex].rstrip("\"'`") if m.lastindex == 4 else m[m.lastindex]
             start = m.start(m.lastindex)
             needed = start + len(value.rstrip(_CLOSING) if m.lastindex == 4 else value)
             after = bisect_right(ends, start)  # the first span that ends behind this start
-            if len(value) >= 6 and (after == len(ends) or starts[after] > start or ends[after] < needed):
-                strength = guesses_log10(value)
+            if len(value) >= 6 and not _URL.match(value) and (after == len(ends) or starts[after] > start or ends[after] < needed):
+                strength = guesses_log10(value, ranks)
                 if strength >= min_guesses_log10:
                     found.append((GUESSED_KIND, start, start + len(value), strength))
     found += [("access", *m.span(), None) for m in _ACCESS.finditer(text)]
@@ -120,14 +151,16 @@ def find_secrets(text: str, min_guesses_log10: float = MIN_GUESSES_LOG10) -> lis
     return found
 
 
-def secret_spans(docs: DataFrame, min_guesses_log10: float = MIN_GUESSES_LOG10) -> DataFrame:
+def secret_spans(docs: DataFrame, min_guesses_log10: float = MIN_GUESSES_LOG10, common: list[str] = ()) -> DataFrame:
     """``doc_id`` and ``found``, an array of ``(kind, start, end, guesses)``, per
-    row of ``docs`` (``doc_id, text``); null text has no spans."""
+    row of ``docs`` (``doc_id, text``); null text has no spans.  ``common`` lists
+    further guessable words, most frequent first."""
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(common))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("guesses", pa.float64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(("kind", "start", "end", "guesses"), s)) for s in find_secrets(text.as_py() or "", min_guesses_log10)]
+            found = [[dict(zip(("kind", "start", "end", "guesses"), s)) for s in find_secrets(text.as_py() or "", min_guesses_log10, ranks.value)]
                      for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(span))], ["doc_id", "found"])
 
@@ -137,6 +170,7 @@ def secret_spans(docs: DataFrame, min_guesses_log10: float = MIN_GUESSES_LOG10)
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts, spans and the strongest credential."""
-    found = secret_spans(read_documents(spark, data_dir))
+    docs = read_documents(spark, data_dir)
+    found = secret_spans(docs, common=common_words(docs))
     return found.select("doc_id", *span_summary(F.col("found"), BASE_KINDS, [GUESSED_KIND]),
                         F.array_max("found.guesses").alias("strongest_log10"))

@@ -2,6 +2,7 @@
 addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -146,11 +147,10 @@ def test_single_words_and_records_give_contexts(documents):
 
 
 def test_long_values_and_many_credentials():
-    # Made-up credentials.  Blocks of a long value add up.
-    value = "kV9xQ2mZ" * 20_000
-    whole = guesses_log10(value)
-    size = secrets.BLOCK_CHARS
-    assert whole == guesses_log10(value[:size]) + guesses_log10(value[size:])
+    # Made-up credentials.  A long value is cut only where that makes it cheaper.
+    value = "".join(random.Random(1).choices("kV9xQ2mZ%", k=160_000))
+    parts = guesses_log10(value[:100_000]) + guesses_log10(value[100_000:])
+    assert parts - 10 < guesses_log10(value) <= parts + 1e-6
     text = "token=abcdef pwd=xK9qLw2ZpR7v " * 3000
     kinds = [kind for kind, *_ in find_secrets(text)]
     assert kinds.count("assign") == kinds.count(secrets.GUESSED_KIND) == 3000
@@ -161,3 +161,41 @@ def test_rows_that_share_a_doc_id_keep_their_own_spans(documents):
     texts = known + ["record holder mail X1234567 and more", "short", " ".join(f"{i}," for i in range(3000))]
     found = personal_data_spans(documents(texts, ids=[*range(12), 20, 20, 20])).where("doc_id = 20").collect()
     assert sorted([(s.kind, s.start, s.end) for s in r.found] for r in found) == [[], [], [("identifier", 19, 27)]]
+
+
+def plain_guesses(value, ranks):
+    """The cheapest of all cuts, each part costed for itself."""
+    def character(c):
+        return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
+
+    def cost(part):
+        costs = [sum(map(character, part))]
+        if part.lower() in ranks and len(part) >= 3:
+            costs.append(math.log10(ranks[part.lower()] * (1 if part.islower() else 2)))
+        for size in (1, 2, 3, 4):
+            times = len(part) // size
+            if times >= 2 and len(part) >= 3 and part == part[:size] * times:
+                costs.append(sum(map(character, part[:size])) + math.log10(times))
+        return min(costs)
+
+    best = [0.0]
+    for end in range(1, len(value) + 1):
+        best.append(min(best[start] + cost(value[start:end]) for start in range(end)))
+    return best[-1]
+
+
+def test_the_cheapest_cut_equals_trying_all():
+    rng = random.Random(12)
+    ranks = secrets.word_ranks(["elephant", "giraffe", "zum"])
+    for _ in range(300):
+        # Made-up values without digits in a row, walks or letters that stand for others.
+        value = "".join(rng.choices(["elephant", "Giraffe", "zum", "n", "z", "K", "%", "uu"], k=rng.randint(1, 7)))
+        assert guesses_log10(value, ranks) == pytest.approx(plain_guesses(value, ranks)), value
+
+
+def test_common_words_and_addresses_are_no_secrets(documents):
+    docs = documents(["elephant giraffe elephant"] * 3 + ["pwd: elephantgiraffe", "auth: https://mail.example/login", "pwd: zq8vkx2mwp7r", "pwd=" + "z" * 150_000])
+    common = secrets.common_words(docs, 2)
+    assert common == ["elephant", "giraffe"]
+    found = {r.doc_id: [s.kind for s in r.found] for r in secret_spans(docs, common=common).collect()}
+    assert [found[i] for i in (3, 4, 5, 6)] == [[], [], ["credential"], []]
