@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylag.operators.asof import last_before
-from skylag.plans import schedule
+from skylag.plans import punctuality, schedule
 from table_checks import duck, same_rows
 
 
@@ -12,6 +12,7 @@ from table_checks import duck, same_rows
     (schedule.inbound_aircraft_delay, schedule.INBOUND_DELAY_SQL),
     (schedule.airport_congestion, schedule.CONGESTION_SQL),
     (schedule.route_target_encoding, schedule.ROUTE_ENCODING_SQL),
+    (punctuality.on_time_performance_job, punctuality.ON_TIME_PERFORMANCE_SQL),
 ])
 def test_jobs_match_sql(spark, small_dir, odd_dir, job, sql):
     for d in (small_dir, odd_dir):
