@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.spans import span_summary
-from skylag.llm.storage import read_documents
+from skylag.llm.storage import read_documents, stored
 from skylag.llm.text_arrays import SpanHasher, find_words, text_slices
 
 BASE_KINDS = ["assign", "access", "hex"]
@@ -64,7 +64,7 @@ def word_ranks(common: list[str] = ()) -> dict[str, int]:
 
 
 def common_words(docs: DataFrame, size: int = COMMON_WORDS) -> list[str]:
-    """The ``size`` most frequent words of all texts, of 3 to 20 letters a-z."""
+    """The most frequent words of all texts, ``size`` at most, of 3 to 20 letters a-z."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +78,16 @@ def common_words(docs: DataFrame, size: int = COMMON_WORDS) -> list[str]:
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n)], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").where(F.col("word").rlike(r"^[a-z]+\z")).groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counted = stored(counted.withColumn("level", F.floor(8 * F.log2("n"))), "word_counts")
+    # Levels of frequency are taken whole, from the top, so no task sorts all words.
+    lowest, total = None, 0
+    for level, words in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        total += words
+        if total > size:
+            break
+        lowest = level
+    chosen = [] if lowest is None else counted.where(F.col("level") >= lowest).select("n", "word").collect()
+    return [r["word"] for r in sorted(chosen, key=lambda r: (-r["n"], r["word"]))]
 
 
 def _character_cost(c: str) -> float:

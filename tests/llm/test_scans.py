@@ -195,7 +195,7 @@ def test_the_cheapest_cut_equals_trying_all():
 
 def test_common_words_and_addresses_are_no_secrets(documents):
     docs = documents(["elephant giraffe elephant"] * 3 + ["pwd: elephantgiraffe", "auth: https://mail.example/login", "pwd: zq8vkx2mwp7r", "pwd=" + "z" * 150_000])
-    common = secrets.common_words(docs, 2)
-    assert common == ["elephant", "giraffe"]
+    common = secrets.common_words(docs, 3)
+    assert common == ["elephant", "giraffe", "pwd"] and secrets.common_words(docs, 0) == []
     found = {r.doc_id: [s.kind for s in r.found] for r in secret_spans(docs, common=common).collect()}
     assert [found[i] for i in (3, 4, 5, 6)] == [[], [], ["credential"], []]
