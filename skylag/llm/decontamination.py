@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.storage import read_documents, stored
@@ -81,20 +81,38 @@ def _tiled(doc_places: pd.Series, item_places: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"tiles": [len(f) for f in found], "words": [sum(t[2] for t in f) for f in found]})
 
 
+def _telling_windows(items: DataFrame, sizes: DataFrame, hits: DataFrame, min_coverage: float) -> DataFrame:
+    """``(item_id, window)`` without each item's commonest windows.
+
+    A passage of n words covers n - 4 windows, at least a fifth of n.  So a document
+    with enough of an item shares a known number of its windows, and at least one is
+    left when one fewer than that, those found most often, are ignored.
+    """
+    found = hits.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
+    shared = F.ceil(F.lit(min_coverage) * F.col("item_words") / WINDOW_WORDS - 1e-9)
+    nth = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("n"), "item_place", "window"))
+    return (items.join(found, "window").join(sizes, "item_id").withColumn("nth", nth)
+            .where(F.col("nth") >= shared).select("item_id", "window").distinct())
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold at least ``min_coverage`` of a benchmark item's words
     in passages of five words or more: ``doc_id, item_id, coverage, tiles,
     matched_words, item_words``, one row per document and item.
 
     Null texts and ids match nothing, and neither do items of fewer than five
-    words.  Rows that repeat a doc_id or item_id count once.
+    words.  Rows that repeat a doc_id or item_id count once.  Documents and items are
+    paired by their rarer windows, so a phrase that all of them hold pairs none.
     """
-    items = stored(word_windows(benchmark, "item_id").distinct(), "benchmark")
-    sizes = items.groupBy("item_id").agg((F.max("place") + WINDOW_WORDS).alias("item_words"))
-    seeds = items.select("item_id", F.col("place").alias("item_place"), "window")
+    items = stored(word_windows(benchmark, "item_id").distinct().withColumnRenamed("place", "item_place"), "benchmark")
+    sizes = items.groupBy("item_id").agg((F.max("item_place") + WINDOW_WORDS).alias("item_words"))
+    windows = items.select("window").distinct()
     if items.count() <= BROADCAST_WINDOWS:
-        seeds = F.broadcast(seeds)
-    pairs = (word_windows(docs, "doc_id").join(seeds, "window").groupBy("doc_id", "item_id")
+        windows = F.broadcast(windows)
+    hits = stored(word_windows(docs, "doc_id").join(windows, "window", "left_semi"), "benchmark-hits")
+    telling = _telling_windows(items, sizes, hits, min_coverage)
+    candidates = hits.select("doc_id", "window").join(telling, "window").select("doc_id", "item_id").distinct()
+    pairs = (candidates.join(hits, "doc_id").join(items, ["item_id", "window"]).groupBy("doc_id", "item_id")
              .agg(F.collect_set(F.struct("place", "item_place")).alias("seeds")))
     # A seed covers five words at most, which rules out pairs with too few.
     covered = F.size(F.array_distinct("seeds.item_place")) * WINDOW_WORDS

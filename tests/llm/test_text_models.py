@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.llm import language_id, quality, toxicity
-from skylag.llm.decontamination import benchmark_leaks, tiles
+from skylag.llm.decontamination import _telling_windows, benchmark_leaks, tiles, word_windows
 from skylag.llm.language_id import LanguageModel, identify
 from skylag.llm.quality import perplexities, quality_filter
 from skylag.llm.sampling import sample_per_class, sampled_texts
@@ -219,6 +220,27 @@ def test_leaks_are_found_in_any_order(spark, documents):
     assert benchmark_leaks(documents(texts).limit(0), benchmark).count() == 0
 
 
+def test_common_phrases_pair_no_documents_but_count_in_passages(spark, documents):
+    rng = random.Random(11)
+    prose = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    phrase = prose(9)  # in every item and document
+    items = [phrase + prose(31) for _ in range(6)]
+    texts = [phrase + prose(60) for _ in range(20)]
+    texts += [prose(5) + items[0][:32] + prose(5), items[1][9:] + prose(9), items[2][:31] + prose(9), items[3][20:] + prose(3) + items[3][:20]]
+    texts += [[w for i in range(0, 40, 8) for w in items[4][i:i + 7] + prose(1)]]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.matched_words for r in benchmark_leaks(documents([" ".join(t) for t in texts]), benchmark).collect()}
+    want = {(d, i): n for d, t in enumerate(texts) for i, item in enumerate(items)
+            if (n := sum(length for *_, length in plain_tiles(t, item))) >= 0.8 * len(item)}
+    assert found == want and set(want) == {(20, 0), (23, 3), (24, 4)}
+
+    windows = word_windows(benchmark, "item_id").withColumnRenamed("place", "item_place")
+    sizes = windows.groupBy("item_id").agg((F.max("item_place") + 5).alias("item_words"))
+    hits = word_windows(documents([" ".join(t) for t in texts[:20]]), "doc_id").join(windows.select("window").distinct(), "window", "left_semi")
+    assert hits.count() == 100
+    assert _telling_windows(windows, sizes, hits, 0.8).count() == 0
+
+
 def test_labels_of_a_text_depend_on_all_of_it():
     rng = np.random.default_rng(3)
     model = LanguageModel(["a", "b", "c"], None, None, rng.normal(size=(3, 3)) * 3)
