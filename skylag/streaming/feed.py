@@ -64,7 +64,7 @@ VIEW_SCHEMAS = {
 def typed_updates(df: DataFrame) -> DataFrame:
     """Type feed messages: ``NA`` null, lenient integers, departure clock in
     minutes, the raw flight key kept as ``key_*`` and the flight date."""
-    ints = ("Year", "Month", "DayofMonth", "DayOfWeek", "DepDelay", "TaxiOut", "ArrDelay", "Cancelled", "Diverted")
+    ints = ("Year", "Month", "DayofMonth", "DayOfWeek", "CRSElapsedTime", "DepDelay", "TaxiOut", "ArrDelay", "Cancelled", "Diverted")
     texts = ("UniqueCarrier", "FlightNum", "Origin", "Dest")
     return df.select(
         "update_id", "received_at", "kind", "feed",
