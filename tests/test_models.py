@@ -184,6 +184,12 @@ def test_scaled_features_and_scores(spark, mid_dir, model_input):
     assert np.allclose(np.sort(scores.prediction), np.sort(b + X @ w), atol=1e-2)
 
 
+def test_rows_to_fit_on_are_dealt_evenly(spark, small_dir):
+    with training.persisted_split(training.read_ontime(spark, small_dir)) as rows:
+        sizes = [len(p) for p in rows.select("fold").rdd.glom().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
+
+
 def test_tree_models_beat_the_mean(spark, small_dir):
     forest = modelling.random_forest_fit(spark, small_dir).toPandas()
     boosted = modelling.gbt_fit(spark, small_dir).toPandas()
