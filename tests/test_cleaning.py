@@ -57,6 +57,17 @@ def test_repeated_rows_report_counts_copies(spark):
     assert got == {("1", "NA", 2), ("3", None, 3)}
 
 
+def test_repeated_rows_are_found_without_shuffling_the_others(spark, small_dir, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history.repeated_row_report(spark, small_dir).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_reports_match_sql(spark, mid_dir):
     checks = [
         (history.typed_ontime, history.TYPED_ONTIME_SQL),
