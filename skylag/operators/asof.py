@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_MINUTES = 7 * 1440
+# A quarter of a year: long enough that most slices hold many rows, so that what is
+# carried between them stays small.
+SLICE_MINUTES = 91 * 1440
 
 
 def last_before(rows: DataFrame, events: DataFrame, keys: list[str], at: str, values: list[str],

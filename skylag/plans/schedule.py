@@ -14,6 +14,7 @@ from skylag.operators.cleaning import cast_int_columns, filter_labelled, operate
 from skylag.plans import history
 from skylag.sources.tables import read_ontime
 from skylag.spec import DEFAULT_SPEC, FlightSpec
+from skylag.workspace import written_table
 
 DAY = 1440
 # Flights scheduled at most so many minutes apart compete for the same runway.
@@ -32,8 +33,7 @@ def scheduled_arrival() -> Column:
     """The same for the arrival, by the clock of the destination: the moment with the
     scheduled clock time that is nearest to departure plus scheduled duration."""
     expected = scheduled_departure() + F.col("CRSElapsedTime")
-    ahead = F.pmod(clock_minutes("CRSArrTime") - expected, F.lit(DAY))
-    return expected + ahead - F.when(ahead >= DAY // 2, DAY).otherwise(0)
+    return expected + F.pmod(clock_minutes("CRSArrTime") - expected + DAY // 2, F.lit(DAY)) - DAY // 2
 
 
 # --------------------------------------------------------------------------- inherited delay
@@ -43,6 +43,12 @@ def _tail() -> Column:
     return F.when(~F.col("TailNum").rlike(r"^0*\z"), F.col("TailNum"))
 
 
+def leg_columns(spec: FlightSpec = DEFAULT_SPEC) -> tuple[str, ...]:
+    """The columns that :func:`with_inbound_delay` needs of a typed flight."""
+    return ("Year", "Month", "DayofMonth", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "TailNum", "Origin", "Dest",
+            spec.diverted, spec.cancelled, spec.label)
+
+
 def with_inbound_delay(typed: DataFrame, legs: DataFrame | None = None, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
     """``typed`` flights with ``inbound_delay``, the arrival delay of the aircraft's
     last leg into the same airport; ``ground_minutes``, the scheduled time between
@@ -50,11 +56,19 @@ def with_inbound_delay(typed: DataFrame, legs: DataFrame | None = None, spec: Fl
 
     ``legs`` are typed flights to look for that leg in, by default the same ones;
     only those that landed count.  All three are null without such a leg.
+
+    Flights are written out with their times first, as the search reads them several
+    times; columns that aren't needed should be dropped before.
     """
-    landed = filter_labelled(operated(typed if legs is None else legs, spec), spec)
-    events = landed.select(_tail().alias("_tail"), F.col("Dest").alias("_airport"), scheduled_arrival().alias("_minute"),
-                           F.col(spec.label).alias("inbound_delay"), scheduled_arrival().alias("_arrived"))
-    rows = typed.withColumns({"_tail": _tail(), "_airport": F.col("Origin"), "_minute": scheduled_departure()})
+    def timed(flights: DataFrame, **times: Column) -> DataFrame:
+        return written_table(flights.withColumns({"_tail": _tail(), **times}), "timed-flights")
+
+    departs, arrives = {"_minute": scheduled_departure()}, {"_arrived": scheduled_arrival()}
+    flights = timed(typed, **departs, **(arrives if legs is None else {}))
+    landed = filter_labelled(operated(flights if legs is None else timed(legs, **arrives), spec), spec)
+    events = landed.select("_tail", F.col("Dest").alias("_airport"), F.col("_arrived").alias("_minute"),
+                           F.col(spec.label).alias("inbound_delay"), "_arrived")
+    rows = flights.select(*typed.columns, "_tail", F.col("Origin").alias("_airport"), "_minute")
     found = last_before(rows, events, ["_tail", "_airport"], "_minute", ["inbound_delay", "_arrived"])
     ground = F.col("_minute") - F.col("_arrived")
     return (found.withColumn("ground_minutes", ground)
@@ -64,9 +78,9 @@ def with_inbound_delay(typed: DataFrame, legs: DataFrame | None = None, spec: Fl
 
 def inbound_aircraft_delay(spark: SparkSession, data_dir: str, spec: FlightSpec = DEFAULT_SPEC) -> DataFrame:
     """The delay that every historical flight inherits from its aircraft."""
-    typed = cast_int_columns(read_ontime(spark, data_dir), spec)
-    return with_inbound_delay(typed, spec=spec).select(
-        "Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "TailNum", "Origin", "inbound_delay", "ground_minutes", "knock_on")
+    own = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "TailNum", "Origin")
+    typed = cast_int_columns(read_ontime(spark, data_dir), spec).select(*own, *[c for c in leg_columns(spec) if c not in own])
+    return with_inbound_delay(typed, spec=spec).select(*own, "inbound_delay", "ground_minutes", "knock_on")
 
 
 # --------------------------------------------------------------------------- busy airports

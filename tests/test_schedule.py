@@ -20,6 +20,11 @@ def test_jobs_match_sql(spark, small_dir, odd_dir, job, sql):
         assert got == want and got
 
 
+def test_inbound_delay_types_each_flight_once(spark, small_dir, capsys):
+    schedule.inbound_aircraft_delay(spark, small_dir).explain()
+    assert "regexp_extract" not in capsys.readouterr().out
+
+
 def test_last_event_before_each_row(spark):
     rows = spark.createDataFrame([("a", 0, 1), ("a", 5, 2), ("a", 25, 3), ("a", 95, 4), ("b", 5, 5), (None, 5, 6), ("a", None, 7), ("a", 25, 3)],
                                  "key string, at long, id int")
