@@ -190,6 +190,12 @@ def test_rows_to_fit_on_are_dealt_evenly(spark, small_dir):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
 
 
+def test_features_of_large_tables_make_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("skylag.operators.partitioning.ROWS_PER_TASK", 200)
+    with modelling._featurised(spark, small_dir, modelling.DEFAULT_SPEC) as (_, rows):
+        assert max(len(p) for p in rows.select("ArrDelay").rdd.glom().collect()) <= 200
+
+
 def test_tree_models_beat_the_mean(spark, small_dir):
     forest = modelling.random_forest_fit(spark, small_dir).toPandas()
     boosted = modelling.gbt_fit(spark, small_dir).toPandas()
