@@ -215,6 +215,17 @@ def test_cross_validation_reports_beat_the_mean(spark, small_dir, report, points
     assert rows.mean_cv_rmse[rows.is_best].tolist() == [rows.mean_cv_rmse.min()]
 
 
+def test_boosted_trees_are_fitted_once_for_all_iterations(spark, small_dir, monkeypatch):
+    candidate, fits, fit = models.gbt_candidate(), [], models.GBTRegressor.fit
+    with modelling._featurised(spark, small_dir, modelling.DEFAULT_SPEC) as (_, rows):
+        ev = training.evaluator()
+        want = [ev.evaluate(candidate.estimator.fit(rows, pm).transform(rows)) for pm in candidate.grid]
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, *a: fits.append(a) or fit(self, *a))
+    with modelling._featurised(spark, small_dir, modelling.DEFAULT_SPEC) as (_, rows):
+        assert training._boosted_metrics(candidate, rows, rows) == pytest.approx(want, rel=1e-9)
+    assert len(fits) == 2
+
+
 def test_all_candidates_share_one_split(spark, small_dir):
     rows = training.train_all_candidates_job(spark, small_dir).toPandas()
     assert sorted(rows.model) == ["GB", "GLM", "LM", "RF"]
