@@ -17,7 +17,7 @@ from skylag.functions.text import clock_minutes, flight_date
 from skylag.operators import cleaning, features, models
 from skylag.operators.evaluation import rmse_table
 from skylag.plans.intervals import SingleYearError
-from skylag.plans.schedule import congestion, route_encoding, with_inbound_delay
+from skylag.plans.schedule import congestion, leg_columns, route_encoding, with_inbound_delay
 from skylag.sources.sinks import save_model
 from skylag.sources.tables import read_ontime
 from skylag.spec import DEFAULT_SPEC, FlightSpec
@@ -32,7 +32,8 @@ def with_early_features(raw: DataFrame, spec: FlightSpec = DEFAULT_SPEC) -> Data
     """Clean flights with the features of BEFORE_DEPARTURE.  An aircraft without an
     earlier leg brings no delay; the others are null where they aren't known."""
     typed = cleaning.cast_int_columns(raw, spec)
-    flights = with_inbound_delay(typed, spec=spec).withColumns({
+    needed = typed.select(*dict.fromkeys([*spec.clean_columns, *leg_columns(spec)]))
+    flights = with_inbound_delay(needed, spec=spec).withColumns({
         "scheduled_minute": clock_minutes("CRSDepTime"), "knock_on": F.coalesce("knock_on", F.lit(0).cast("long"))})
     clean = cleaning.clean_flights(flights, spec, keep=("scheduled_minute", "knock_on"))
     busy = congestion(raw, spec=spec).select("Origin", "flight_date", F.col("minute").alias("scheduled_minute"), "n_nearby")

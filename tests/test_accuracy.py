@@ -81,3 +81,12 @@ def test_early_model_beats_the_mean_and_is_saved(spark, small_dir, tmp_path):
     assert table.count() == history.clean_ontime(spark, small_dir).count()
     saved = load_model(latest_model_path(spark, str(tmp_path), "before_departure"))
     assert saved.transform(table.dropna().where("Year = 2024")).count() == before.n_test
+
+
+def test_early_features_carry_only_needed_columns(spark, small_dir, monkeypatch):
+    from skylag.plans import schedule
+
+    written, write = [], schedule.written_table
+    monkeypatch.setattr(schedule, "written_table", lambda df, name: written.append(df.columns) or write(df, name))
+    early.with_early_features(early.read_ontime(spark, small_dir))
+    assert len(written) == 1 and "TailNum" in written[0] and "WeatherDelay" not in written[0]
