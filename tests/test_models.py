@@ -226,6 +226,21 @@ def test_boosted_trees_are_fitted_once_for_all_iterations(spark, small_dir, monk
     assert len(fits) == 2
 
 
+def test_candidates_share_the_features_of_each_fold(spark, small_dir, monkeypatch):
+    fits, fit = [], features.StandardScaler.fit
+    monkeypatch.setattr(features.StandardScaler, "fit", lambda self, *a: fits.append(a) or fit(self, *a))
+    candidates = [models.lm_candidate(), models.glm_candidate()]
+    results = training.tune_candidates(spark, training.read_ontime(spark, small_dir), candidates, audit=False)
+    assert len(results) == 2 and len(fits) == training.FOLDS + 1
+
+
+def test_errors_in_one_pass_equal_those_of_the_evaluator(spark, small_dir):
+    with modelling._featurised(spark, small_dir, modelling.DEFAULT_SPEC) as (_, rows):
+        fitted = [models.glm().fit(rows), models.random_forest(5, 5).fit(rows)]
+        want = [training.evaluator().evaluate(m.transform(rows)) for m in fitted]
+        assert training._errors(fitted, rows, modelling.DEFAULT_SPEC) == pytest.approx(want, rel=1e-12)
+
+
 def test_all_candidates_share_one_split(spark, small_dir):
     rows = training.train_all_candidates_job(spark, small_dir).toPandas()
     assert sorted(rows.model) == ["GB", "GLM", "LM", "RF"]
