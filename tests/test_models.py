@@ -1,11 +1,14 @@
 """Feature chain, regressors and tuning, checked against closed forms."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from table_checks import duck
 from skylag.operators import features, models
+from skylag.operators.partitioning import spread
 from skylag.plans import modelling, training
 from skylag.spec import FEATURE_COLUMNS
 
@@ -190,6 +193,21 @@ def test_rows_to_fit_on_are_dealt_evenly(spark, small_dir):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
 
 
+def test_typing_and_hashing_stay_short_enough_to_compile(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(training, "spread", lambda df: df)
+    rows = training._fingerprinted(training.read_ontime(spark, small_dir), training.DEFAULT_SPEC)
+    rows.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java's own limit, above which it interprets a method.
+    assert sizes and max(sizes) <= 8000
+
+
+def test_only_tables_that_leave_half_the_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = {n: spread(spark.range(0, 100, 1, n)).rdd.getNumPartitions() for n in (1, cores // 2, cores - 1, cores + 1)}
+    assert parts == {1: cores, cores // 2: cores, cores - 1: cores - 1, cores + 1: cores + 1}
+
+
 def test_features_of_large_tables_make_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr("skylag.operators.partitioning.ROWS_PER_TASK", 200)
     with modelling._featurised(spark, small_dir, modelling.DEFAULT_SPEC) as (_, rows):
