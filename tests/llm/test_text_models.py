@@ -148,7 +148,8 @@ def test_perplexity_equals_the_formulas(documents):
     asked = trusted[:5] + ["zzz🙂", "", None, "banana"]
     expected = plain_kneser_ney(trusted)
     found = {r.doc_id: r.perplexity for r in perplexities(documents(asked), documents(trusted)).collect()}
-    assert found == pytest.approx({i: expected((t or "").replace("🙂", "￿")) for i, t in enumerate(asked)})
+    # A character above U+FFFF counts as two units.
+    assert found == pytest.approx({i: expected((t or "").replace("🙂", "\ud83d\ude42")) for i, t in enumerate(asked)})
 
 
 def test_quality_filter_keeps_clean_and_drops_noise(spark, documents):
