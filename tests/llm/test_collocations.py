@@ -4,6 +4,9 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from skylag.llm import collocations as phrases
 from skylag.llm.collocations import collocations
 
 
@@ -51,3 +54,19 @@ def test_phrases_equal_a_plain_count(documents, bits):
 
 def test_an_empty_corpus_has_no_phrases(documents):
     assert collocations(documents(["a b"]).limit(0)).count() == 0
+
+
+def test_shards_and_long_words_keep_all_counts(documents, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 50)
+    rng = random.Random(3)
+    words = [*"abcdef", "x" * 8, "x" * 9, "y" * 64, "y" * 65, "y" * 200, "y" * 199 + "z"]
+    texts = [" ".join(rng.choices(words, k=50)) for _ in range(40)]
+    langs = [rng.choice(["en", "fr"]) for _ in texts]
+    found = collocations(documents(texts, langs), min_count=3, top=500)
+    assert sorted(map(tuple, found.collect())) == sorted(plain_collocations(zip(langs, texts), 3, 500))
+
+
+def test_counting_shuffles_one_row_per_task_and_shard(documents):
+    texts = [" ".join(f"w{i}-{j}" for j in range(200)) for i in range(50)]
+    docs = documents(texts).select("lang", "text").withColumn("text_hash", F.xxhash64("text")).coalesce(2)
+    assert phrases._packed_counts(docs, 2, None, 64, 4).count() <= 2 * 4
